@@ -211,3 +211,346 @@ def delinquency_severity_score(spark: SparkSession, root: str) -> DataFrame:
     """Mean days past due per report group."""
     t = FeedTables(spark, root)
     return metric_ops.delinquency_severity_score(t.fact, t.delinquency)
+
+
+# --- data quality --------------------------------------------------------------------
+
+def _quality_inputs(spark: SparkSession, root: str):
+    from cardlens.operators.quality import load_rules
+
+    t = FeedTables(spark, root)
+    feeds = {f: t.feed(f) for f in FEEDS}
+    return t, feeds, t.table("drop_files"), load_rules(t.table("quality_rules"))
+
+
+def dq_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Every quality check of every load, in the fixed check order."""
+    from cardlens.operators.quality import quality_results
+
+    _, feeds, files, rules = _quality_inputs(spark, root)
+    return quality_results(feeds, files, rules)
+
+
+def _only(check_prefix: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return dq_suite(spark, root).where(F.col("check").startswith(check_prefix)).drop("position")
+
+    return run
+
+
+def dq_file_exists(spark: SparkSession, root: str) -> DataFrame:
+    """Feeds whose file is missing or empty in a load."""
+    from cardlens.operators.quality import file_exists_checks
+
+    return file_exists_checks(FeedTables(spark, root).table("drop_files")).drop("_kind", "_rule")
+
+
+def dq_table_in_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Expected feeds that the rule set does not describe."""
+    from cardlens.operators.quality import load_rules, table_in_schema_checks
+
+    t = FeedTables(spark, root)
+    return table_in_schema_checks(t.table("drop_files"), load_rules(t.table("quality_rules"))).drop("_kind", "_rule")
+
+
+def dq_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns each delivered file's header lacks."""
+    from cardlens.operators.quality import load_rules, required_columns_checks
+
+    t = FeedTables(spark, root)
+    return required_columns_checks(t.table("drop_files"), load_rules(t.table("quality_rules"))).drop("_kind", "_rule")
+
+
+def dq_extra_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Header columns of each file that no rule requires."""
+    from cardlens.operators.quality import extra_columns_checks, load_rules
+
+    t = FeedTables(spark, root)
+    return extra_columns_checks(t.table("drop_files"), load_rules(t.table("quality_rules"))).drop("_kind", "_rule")
+
+
+def _value_check_job(kinds: list[str]):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        from cardlens.operators.quality import duplicate_checks, value_checks
+
+        _, feeds, files, rules = _quality_inputs(spark, root)
+        keep = [r for r in rules if r.rule in kinds or r.rule == "required"]
+        parts = []
+        for f in FEEDS:
+            part = duplicate_checks(feeds[f], f, files, keep) if kinds == ["dup_id"] else value_checks(feeds[f], f, files, keep)
+            if part is not None:
+                parts.append(part)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.drop("_kind", "_rule")
+
+    return run
+
+
+dq_enum = _value_check_job(["enum"])
+dq_enum.__doc__ = "Rows outside each enum rule's allowed set, per file."
+dq_range = _value_check_job(["range"])
+dq_range.__doc__ = "Rows outside each range rule's inclusive bounds, per file."
+dq_non_negative = _value_check_job(["non_negative"])
+dq_non_negative.__doc__ = "Rows with a negative or unreadable value, per file."
+dq_date_format = _value_check_job(["date"])
+dq_date_format.__doc__ = "Rows whose date text is not a valid calendar date, per file."
+dq_duplicate_ids = _value_check_job(["dup_id"])
+dq_duplicate_ids.__doc__ = "Rows whose identifier repeats within the same file."
+
+
+def dq_samples(spark: SparkSession, root: str) -> DataFrame:
+    """The offending values behind each failing value check."""
+    from cardlens.operators.quality import offending_values
+
+    _, feeds, files, rules = _quality_inputs(spark, root)
+    return offending_values(feeds, files, rules)
+
+
+def dq_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Quality failures per drop date, feed and check over all loads."""
+    from cardlens.operators.quality import quality_trend
+
+    return quality_trend(dq_suite(spark, root))
+
+
+# --- audit and diagnostics ------------------------------------------------------------
+
+def run_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every load's run from its start and end events."""
+    from cardlens.operators.audit import run_ledger as _ledger
+
+    return _ledger(FeedTables(spark, root).table("run_events"))
+
+
+def load_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows staged per load and staging table, before deduplication."""
+    from cardlens.operators.audit import load_stats as _stats
+
+    t = FeedTables(spark, root)
+    return _stats({f: t.feed(f) for f in FEEDS}, t.table("drop_files"))
+
+
+def late_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Loads delivered after their drop date, with lateness and contents."""
+    from cardlens.operators.audit import late_loads as _late
+
+    t = FeedTables(spark, root)
+    return _late(t.table("drop_files"), {f: t.feed(f) for f in FEEDS})
+
+
+def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Each staging table's column list as header columns appear over time."""
+    from cardlens.operators.audit import evolve_schema as _evolve
+    from cardlens.operators.quality import _required_by_feed, load_rules
+
+    t = FeedTables(spark, root)
+    req = _required_by_feed(load_rules(t.table("quality_rules")))
+    return _evolve(t.table("drop_files"), req)
+
+
+def redelivered_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions re-delivered within a drop date, and whether they changed."""
+    from cardlens.operators.audit import redelivered_keys as _redelivered
+
+    return _redelivered(FeedTables(spark, root).feed("transactions"))
+
+
+def referential_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows whose parent key is absent, per run date and relation."""
+    from cardlens.operators.diagnostics import referential_orphans as _orphans
+
+    return _orphans(*FeedTables(spark, root).clean_inputs)
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate bureau-score percentiles per run date and version."""
+    from cardlens.operators.diagnostics import approx_score_quantiles as _q
+
+    return _q(FeedTables(spark, root).applications)
+
+
+def approx_distinct_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct accounts and transactions per transaction date."""
+    from cardlens.operators.diagnostics import approx_distinct_accounts as _d
+
+    return _d(FeedTables(spark, root).transactions)
+
+
+def _refs(t: FeedTables) -> dict[str, DataFrame]:
+    from cardlens.operators.dimensions import DIMENSIONS as REFS
+
+    return {d.table: t.table(d.table) for d in REFS}
+
+
+def enrich_performance(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with product, channel, segment and scorecard attributes."""
+    from cardlens.operators.dimensions import enrich, small_enough_to_broadcast
+
+    t = FeedTables(spark, root)
+    refs = _refs(t)
+    return enrich(t.fact, refs, broadcast=small_enough_to_broadcast(refs))
+
+
+def unknown_dimension_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Fact codes that no reference table describes, per run date."""
+    from cardlens.operators.dimensions import unknown_codes
+
+    t = FeedTables(spark, root)
+    return unknown_codes(t.fact, _refs(t))
+
+
+# --- jobs that write ---------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, name: str):
+    from cardlens.plans.daily import Warehouse
+    from cardlens.session import workspace
+
+    return Warehouse(workspace(spark, name))
+
+
+def load_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the reference tables and replace the stored copies in full."""
+    from cardlens.plans.daily import load_dimensions as _load
+
+    wh = _warehouse(spark, "dimensions")
+    return _load(spark, _refs(FeedTables(spark, root)), wh.reference)
+
+
+def stage_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every delivered file into stg_<feed> with lineage; rows appended per load and table."""
+    from cardlens.plans.layers import append_staging
+
+    t = FeedTables(spark, root)
+    wh = _warehouse(spark, "staging")
+    manifest = t.table("drop_files")
+    out = None
+    for f in FEEDS:
+        s = append_staging(t.feed(f), f, manifest, wh.staging)
+        out = s if out is None else out.unionByName(s)
+    return spark.createDataFrame(out.collect(), out.schema)
+
+
+def append_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Append every load's transactions to staging and read the staging table back."""
+    from cardlens.plans.layers import append_staging as _append
+    from cardlens.plans.layers import read_layer
+
+    t = FeedTables(spark, root)
+    wh = _warehouse(spark, "append")
+    _append(t.feed("transactions"), "transactions", t.table("drop_files"), wh.staging).collect()
+    spec = FEEDS["transactions"]
+    staged = read_layer(spark, wh.staging, "stg_transactions")
+    return staged.select(*spec.raw_columns, "_run_date", "_source_file", "_ingested_at", "_batch_id")
+
+
+def build_clean_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Stage everything, then rebuild the five clean tables; rows per table and run date."""
+    from cardlens.plans.layers import append_staging as _append
+    from cardlens.plans.layers import build_clean_tables
+
+    t = FeedTables(spark, root)
+    wh = _warehouse(spark, "clean")
+    manifest = t.table("drop_files")
+    for f in FEEDS:
+        _append(t.feed(f), f, manifest, wh.staging).collect()
+    return build_clean_tables(spark, wh.staging, wh.clean)
+
+
+def overwrite_run_partition(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Rebuild one run date of clean transactions after staging its loads a second time."""
+    from cardlens.operators.clean import clean_feed
+    from cardlens.plans.layers import append_staging as _append
+    from cardlens.plans.layers import overwrite_partitions, read_layer, table_path
+
+    t = FeedTables(spark, root)
+    wh = _warehouse(spark, "overwrite")
+    manifest = t.table("drop_files")
+    tx = t.feed("transactions")
+    _append(tx, "transactions", manifest, wh.staging).collect()
+    path = table_path(wh.clean, "clean_transactions")
+    overwrite_partitions(clean_feed(read_layer(spark, wh.staging, "stg_transactions"), "transactions"), path, None)
+    day = run_date or _latest_drop_date(t)
+    day_s = day.isoformat() if hasattr(day, "isoformat") else str(day)
+    _append(tx.where(F.col("drop_date") == day_s), "transactions", manifest.where(F.col("drop_date") == day_s), wh.staging).collect()
+    staged = read_layer(spark, wh.staging, "stg_transactions")
+    overwrite_partitions(clean_feed(staged, "transactions"), path, [day_s])
+    return spark.read.parquet(path).select(*FEEDS["transactions"].clean_columns, "_run_date", "_ingested_at")
+
+
+def upsert_clean_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Merge each load into clean transactions in delivery order; the final table."""
+    from cardlens.plans.daily import loads_in_order
+    from cardlens.plans.upsert import upsert_load
+
+    t = FeedTables(spark, root)
+    wh = _warehouse(spark, "upsert")
+    path = f"{wh.clean}/clean_transactions"
+    tx = t.feed("transactions")
+    for batch_id, _ in loads_in_order(spark, root):
+        upsert_load(spark, tx.where(F.col("batch_id") == batch_id), "transactions", path)
+    return spark.read.parquet(path).select(*FEEDS["transactions"].clean_columns, "_run_date", "_ingested_at")
+
+
+def save_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact partitioned by run date and report per run date."""
+    from cardlens.plans.layers import save_fact as _save
+
+    wh = _warehouse(spark, "fact")
+    return _save(FeedTables(spark, root).fact, wh.marts)
+
+
+def export_metrics_csv(spark: SparkSession, root: str) -> DataFrame:
+    """One headed comparison CSV per run date."""
+    from cardlens.plans.exports import export_metrics_csv as _export
+
+    wh = _warehouse(spark, "metrics-csv")
+    return _export(scorecard_comparison(spark, root), wh.reports)
+
+
+def export_dq_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each load's quality results as a JSON array and a CSV file."""
+    from cardlens.plans.exports import export_dq_report as _export
+
+    wh = _warehouse(spark, "dq-report")
+    return _export(dq_suite(spark, root), wh.reports)
+
+
+def dq_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per load quality verdict; the reports are written as JSON and CSV on the way."""
+    from cardlens.operators.quality import gate
+    from cardlens.plans.exports import export_dq_report as _export
+
+    wh = _warehouse(spark, "dq-gate")
+    results = dq_suite(spark, root)
+    _export(results, wh.reports).collect()
+    return gate(results)
+
+
+def run_day(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """Run one load end to end (default: the last delivered load) after staging the loads before it."""
+    from cardlens.plans.daily import loads_in_order, run_day as _run_day
+    from cardlens.plans.layers import append_staging as _append
+
+    wh = _warehouse(spark, "run-day")
+    order = loads_in_order(spark, root)
+    ids = [b for b, _ in order]
+    batch_id = batch_id or ids[-1]
+    earlier = ids[: ids.index(batch_id)]
+    t = FeedTables(spark, root)
+    if earlier:
+        manifest = t.table("drop_files").where(F.col("batch_id").isin(earlier))
+        for f in FEEDS:
+            _append(t.feed(f).where(F.col("batch_id").isin(earlier)), f, manifest, wh.staging).collect()
+        from cardlens.plans.layers import build_clean_tables
+
+        build_clean_tables(spark, wh.staging, wh.clean).collect()
+    return _run_day(spark, root, batch_id, wh)
+
+
+def backfill_days(spark: SparkSession, root: str) -> DataFrame:
+    """Every load in delivery order, restartable from the run ledger; report per run date."""
+    from cardlens.plans.daily import backfill
+
+    return backfill(spark, root, _warehouse(spark, "backfill"))
