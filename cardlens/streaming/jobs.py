@@ -16,11 +16,11 @@ from cardlens.plans.upsert import upsert_load
 from cardlens.sources.feeds import FEEDS
 
 
-def _load_stream(spark: SparkSession, landing: str, schema) -> DataFrame:
-    # one file per load, oldest first, one load per micro-batch
+def _load_stream(spark: SparkSession, landing: str, schema, loads_per_batch: int = 1) -> DataFrame:
+    # one file per load, oldest first
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", loads_per_batch)
         .option("latestFirst", False)
         .parquet(landing)
     )
@@ -44,20 +44,21 @@ def stream_staging(spark: SparkSession, landing: str, staging_path: str, checkpo
     q.awaitTermination()
 
 
-def stream_clean_upsert(spark: SparkSession, landing: str, clean_path: str, checkpoint: str, schema) -> None:
-    """Upsert each arriving transaction load into the clean table.
+def stream_clean_upsert(
+    spark: SparkSession, landing: str, clean_path: str, checkpoint: str, schema, loads_per_batch: int = 8
+) -> None:
+    """Upsert arriving transaction loads into the clean table.
 
-    The upsert is idempotent, so replaying a micro-batch after a failure
-    leaves the same table; loads within a batch are applied in delivery order.
+    Latest-wins merging is a maximum, so merging the loads of a micro-batch
+    together equals merging them one by one in delivery order, and
+    replaying a micro-batch after a failure leaves the same table.
     """
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        loads = batch.groupBy("batch_id").agg(F.min("delivered_at").alias("t")).orderBy("t", "batch_id").collect()
-        for r in loads:
-            upsert_load(spark, batch.where(F.col("batch_id") == r["batch_id"]), "transactions", clean_path)
+        upsert_load(spark, batch, "transactions", clean_path)
 
     q = (
-        _load_stream(spark, landing, schema)
+        _load_stream(spark, landing, schema, loads_per_batch)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -86,12 +87,12 @@ def _affected_run_dates(spark: SparkSession, clean_root: str, load: DataFrame) -
 
 
 def stream_scorecard_comparison(
-    spark: SparkSession, landing: str, warehouse: str, checkpoint: str, schema
+    spark: SparkSession, landing: str, warehouse: str, checkpoint: str, schema, loads_per_batch: int = 8
 ) -> None:
     """Keep clean tables, fact and comparison report current as loads of all five feeds arrive.
 
     Each landing file holds one load with a ``_feed`` column naming the feed
-    of every row.  Per load: upsert the five clean tables, then rebuild the
+    of every row.  Per micro-batch of loads: upsert the five clean tables, then rebuild the
     fact and report of every run date the load can affect, which includes
     earlier run dates whose accounts receive late transactions or payments.
     """
@@ -100,9 +101,8 @@ def stream_scorecard_comparison(
     report_path = f"{warehouse}/marts/scorecard_comparison"
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        loads = batch.groupBy("batch_id").agg(F.min("delivered_at").alias("t")).orderBy("t", "batch_id").collect()
-        for r in loads:
-            load = batch.where(F.col("batch_id") == r["batch_id"])
+        # merging is order-free, so the loads of one micro-batch are merged together
+        for load in (batch,):
             days = _affected_run_dates(spark, clean_root, load)
             for feed, spec in FEEDS.items():
                 rows = load.where(F.col("_feed") == feed).select(*spec.raw_columns, "drop_date", "file_name", "batch_id", "delivered_at")
@@ -116,7 +116,7 @@ def stream_scorecard_comparison(
             layers.overwrite_partitions(report, report_path, days)
 
     q = (
-        _load_stream(spark, landing, schema)
+        _load_stream(spark, landing, schema, loads_per_batch)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
