@@ -350,6 +350,7 @@ def application_performance_one_row(
             F.struct(
                 F.col("activation_date").isNull().alias("_nulls_last"),
                 F.col("activation_date"),
+                F.col("account_id").isNull().alias("_id_nulls_last"),
                 F.col("account_id"),
             )
         ).alias("_a")
