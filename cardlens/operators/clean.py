@@ -29,7 +29,7 @@ _SPARK_TYPES = {"text": "string", "int": "bigint", "real": "double", "date": "da
 
 def _typed(spec, column: str) -> Column:
     kind = spec.clean_types.get(column, "text")
-    return _CONVERT[kind](F.col(column)).cast(_SPARK_TYPES[kind]).alias(column)
+    return _CONVERT[kind](column).cast(_SPARK_TYPES[kind]).alias(column)
 
 
 def clean_feed(staged: DataFrame, feed: str) -> DataFrame:
