@@ -523,9 +523,11 @@ def dq_gate(spark: SparkSession, root: str) -> DataFrame:
     from cardlens.plans.exports import export_dq_report as _export
 
     wh = _warehouse(spark, "dq-gate")
-    results = dq_suite(spark, root)
+    # the results are a few rows per load; keep them for the export and the verdict
+    results = dq_suite(spark, root).cache()
     _export(results, wh.reports).collect()
-    return gate(results)
+    verdict = gate(results)
+    return spark.createDataFrame(verdict.collect(), verdict.schema)
 
 
 def run_day(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
