@@ -231,13 +231,6 @@ def dq_suite(spark: SparkSession, root: str) -> DataFrame:
     return quality_results(feeds, files, rules)
 
 
-def _only(check_prefix: str):
-    def run(spark: SparkSession, root: str) -> DataFrame:
-        return dq_suite(spark, root).where(F.col("check").startswith(check_prefix)).drop("position")
-
-    return run
-
-
 def dq_file_exists(spark: SparkSession, root: str) -> DataFrame:
     """Feeds whose file is missing or empty in a load."""
     from cardlens.operators.quality import file_exists_checks
