@@ -301,3 +301,14 @@ delinq AS (SELECT a._run_date, a.application_id, max(d.days_past_due) AS days_pa
 APPLICATION_PERFORMANCE_ONE_ROW = _with(
     *_ALL_CLEAN, _ONE_ROW, _FACT_BODY.replace("LEFT JOIN clean_accounts a", "LEFT JOIN first_acct a")
 ) + "SELECT * FROM fact"
+
+RUN_LEDGER = """WITH s AS (
+  SELECT batch_id, run_date, event_at AS started_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY event_at DESC) AS _rn FROM run_events WHERE event = 'start')
+  WHERE _rn = 1),
+e AS (
+  SELECT s.batch_id, r.event_at AS ended_at, r.status, r.message,
+    row_number() OVER (PARTITION BY s.batch_id ORDER BY r.event_at DESC) AS _rn
+  FROM s JOIN run_events r ON r.batch_id = s.batch_id AND r.event = 'end' AND r.event_at >= s.started_at)
+SELECT s.batch_id, s.run_date, s.started_at, e.ended_at, coalesce(e.status, 'started') AS status, e.message
+FROM s LEFT JOIN e ON e.batch_id = s.batch_id AND e._rn = 1"""

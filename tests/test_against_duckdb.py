@@ -17,7 +17,7 @@ CHECKED = [
     "scorecard_side_by_side", "scorecard_period_summary",
     "avg_transaction_frequency", "payment_consistency_rate", "delinquency_severity_score",
     "fact_row_inflation", "application_performance_window_30d", "application_performance_as_of",
-    "application_performance_one_row",
+    "application_performance_one_row", "run_ledger",
 ]
 
 
