@@ -21,6 +21,8 @@ BANDS, ROWS = 20, 6
 WIDE_BANDS = 32
 #: Members of a bucket that all others are compared with first.
 PIVOTS = 3
+#: Texts in a block that one task compares with another block.
+BLOCK = 1000
 _RANK_BITS = np.uint32(24)
 _CHUNK = 32_768
 
@@ -110,6 +112,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _similar(percent: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Links between two blocks of sets, found through an index of the second one's shingles."""
+
+    def run(strays: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((2, 0), np.int64)]
+        if len(strays) and len(others):
+            sizes = np.array([len(s) for s in others["shingles"]])
+            flat = np.concatenate(others["shingles"].to_list())
+            order = np.argsort(flat, kind="stable")
+            flat, owner = flat[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+            reps, parts = others["rep"].to_numpy(), others["component"].to_numpy()
+            for rep, part, own in zip(strays["rep"], strays["component"], strays["shingles"]):
+                low, high = np.searchsorted(flat, own), np.searchsorted(flat, own, "right")
+                n = high - low
+                at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+                common = np.bincount(owner[at], minlength=len(sizes))
+                near = np.flatnonzero((100 * common >= percent * (len(own) + sizes - common)) & (parts != part))
+                found.append(np.stack([np.minimum(reps[near], rep), np.maximum(reps[near], rep)]))
+        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"]).drop_duplicates()
+
+    return run
+
+
+def _stray_links(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links from texts that strayed from their buckets' main component to the other texts there.
+
+    ``split`` has ``rep, main, component``.  Strays and texts of one main component
+    are dealt into blocks of about BLOCK, every block of strays meets every block of
+    texts, and only links leave a task.
+    """
+    strayed = F.col("component") != F.col("main")
+    blocks = split.groupBy("main").agg(
+        F.ceil(F.count_if(strayed) / BLOCK).cast("int").alias("s"), F.ceil(F.count("*") / BLOCK).cast("int").alias("t")
+    )
+    placed = split.join(blocks, "main").join(sets, "rep")
+    groups = 4 * int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("rep"), F.col(own)).cast("int").alias(own)
+        met = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        rows = rows.select("rep", "main", "component", "shingles", mine, met)
+        return rows.select(F.pmod(F.xxhash64("main", "s", "t"), F.lit(groups)).alias("group"), *[F.col(c).alias(c) for c in ("rep", "component", "shingles")])
+
+    strays, others = dealt(placed.where(strayed), "s", "t"), dealt(placed.where("s > 0"), "t", "s")
+    return strays.groupBy("group").cogroup(others.groupBy("group")).applyInPandas(_similar(percent), "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -119,9 +168,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
 
     Documents with equal sets count as one from the start, so a text copied a
     million times costs one comparison.  Within a bucket of equal band keys, a few
-    pivots are compared with all members; then only members that are still in
-    another component than the bucket's main one are compared with the rest.  No
-    pair is listed inside a component that is already known.
+    pivots are compared with all members; then members that are still in another
+    component than the bucket's main one are compared with the other texts there,
+    block by block.  No pair is listed inside a component that is already known.
     """
     shared_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -172,17 +221,8 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
         .where("parts > 1")
         .drop("parts")
     )
-    pivot_reps = F.transform("pivots", lambda p: p["rep"])
-    split = placed.join(main, "key").where(~F.array_contains(pivot_reps, F.col("rep")))
-    strays = split.where("component <> main").select("key", F.col("rep").alias("a"), F.col("n").alias("m"), F.col("component").alias("from"))
-    rest = (
-        strays.join(split.select("key", "rep", "n", "component", "main"), "key")
-        .where((F.col("component") != F.col("from")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("rep"))))
-        .where(near_in_size("n", "m"))
-        .select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(rest, sets, percent)
+    split = placed.join(main, "key").groupBy("rep", "main").agg(F.first("component").alias("component")).checkpoint()
+    more = _stray_links(split, sets, percent)
     known = first.where("rep <> component").select(F.col("rep").alias("a"), F.col("component").alias("b"))
     groups = connected_components(known.union(more)).withColumnRenamed("node", "rep")
     by_digest = reps.select("digest", "rep").join(groups, "rep", "left").select("digest", F.coalesce("component", "rep").alias("component"))
