@@ -169,11 +169,13 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
             q, x = asked["vec_id"].to_numpy()[i : i + 256], np.stack(asked["v"].iloc[i : i + 256])
             scores = x @ y.T
             scores[q[:, None] == ids[None, :]] = -np.inf
-            for own, row in zip(q, scores):
+            for own, v, row in zip(q, x, scores):
+                # A matrix product may round equal vectors differently, so near ties are summed alike.
                 least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                at = np.flatnonzero((row >= least) & (row > -np.inf))
-                at = at[np.lexsort((ids[at], -row[at]))[:k]]
-                out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at], "score": row[at]}))
+                at = np.flatnonzero((row >= least - 1e-9 * abs(least) if least > -np.inf else row > least) & (row > -np.inf))
+                exact = (y[at] * v).sum(axis=1)
+                best_first = np.lexsort((ids[at], -exact))[:k]
+                out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at][best_first], "score": exact[best_first]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
 
     keys = ["part", "m_block", "q_block"]
