@@ -5,36 +5,20 @@ another drop date.  Within one run date the row of the latest delivery wins;
 remaining ties are broken on the value columns so that the result never
 depends on input order.
 
-The winner is found with ``max(struct(order..., row))`` in a grouped
-aggregate rather than a window: Spark combines it map-side before the
-shuffle, so a key that holds a large share of the rows (null keys, a hot
-account) still reaches the reducer as one partial row per task.
+Only the first row of each group is asked for, so Spark cuts every group to one
+row per task before the shuffle: a key that holds a large share of the rows
+(null keys, a hot account) stays small, and a filter on the run date reaches
+the scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.text import null_if_missing
 
 
-def keep_greatest(
-    df: DataFrame,
-    group_by: list[Column],
-    order_by: list[Column],
-    keep: list[str],
-) -> DataFrame:
-    """One row per group: the kept columns of the row whose ``order_by`` tuple is greatest.
-
-    Nulls order lowest.  The kept row itself is the last tie-breaker, so
-    exact copies collapse and the choice is deterministic.
-    """
-    ordering = [c.alias(f"_o{i}") for i, c in enumerate(order_by)]
-    best = F.max(F.struct(*ordering, F.struct(*[F.col(c) for c in keep]).alias("_row")))
-    return df.groupBy(*group_by).agg(best.alias("_best")).select("_best._row.*")
-
-
 def dedup_latest(
     df: DataFrame,
     key: str,
@@ -47,14 +31,11 @@ def dedup_latest(
 
     Keys compare as exact text once missing tokens are null, and null keys
     form one group.  Order: greatest delivery time, then greatest batch id,
-    then the tie-breaker columns as text (missing lowest).
+    then the tie-breaker columns as delivered text (nulls lowest), then the
+    other columns, so that only exact copies are left to chance.
     """
-    order = [F.col(delivered_at), F.col(batch_id)]
-    order += [null_if_missing(c) for c in tie_breakers]
-    order += [F.col(c) for c in tie_breakers]
-    return keep_greatest(
-        df,
-        [F.col(run_date), null_if_missing(key).alias("_key")],
-        order,
-        df.columns,
-    )
+    first = [delivered_at, batch_id, *tie_breakers]
+    order = first + [c for c in df.columns if c not in (*first, run_date)]
+    latest = Window.partitionBy(run_date, "_key").orderBy(*[F.desc_nulls_last(c) for c in order])
+    ranked = df.withColumn("_key", null_if_missing(key)).withColumn("_place", F.row_number().over(latest))
+    return ranked.where("_place = 1").select(df.columns)

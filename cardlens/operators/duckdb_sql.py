@@ -58,7 +58,6 @@ _TYPED = {"text": _nn, "int": _lint, "real": _lreal, "date": _date}
 def _clean_cte(feed: str) -> str:
     spec = FEEDS[feed]
     order = ["delivered_at DESC", "batch_id DESC"]
-    order += [f"{_nn(c)} DESC NULLS LAST" for c in spec.tie_breakers]
     order += [f"{c} DESC NULLS LAST" for c in spec.tie_breakers]
     order += [f"{spec.key} DESC NULLS LAST"]
     cols = [f"{_TYPED[spec.clean_types.get(c, 'text')](c)} AS {c}" for c in spec.clean_columns]
@@ -83,7 +82,6 @@ FROM card_transactions"""
 
 DEDUP_LATEST = f"""SELECT transaction_id, account_id, transaction_date, amount, merchant_name, drop_date, file_name, batch_id, delivered_at
 FROM (SELECT *, row_number() OVER (PARTITION BY drop_date, {_nn('transaction_id')} ORDER BY delivered_at DESC, batch_id DESC,
-  {', '.join(f'{_nn(c)} DESC NULLS LAST' for c in FEEDS['transactions'].tie_breakers)},
   {', '.join(f'{c} DESC NULLS LAST' for c in FEEDS['transactions'].tie_breakers)}, transaction_id DESC NULLS LAST) AS _rn
   FROM card_transactions) WHERE _rn = 1"""
 

@@ -174,7 +174,7 @@ def application_performance(
     )
 
 
-def _money_deltas(rows: DataFrame, key: str, id_col: str) -> DataFrame:
+def _money_deltas(rows: DataFrame, key: list[str], id_col: str) -> DataFrame:
     """Per account and run date, the change in (id count, cents, amount count) as of that date.
 
     Each key's clean rows are its versions, one per delivery run date.  A
@@ -183,7 +183,7 @@ def _money_deltas(rows: DataFrame, key: str, id_col: str) -> DataFrame:
     Versions per key are bounded by the number of run dates.
     """
     c = cents("amount")
-    w = Window.partitionBy(key).orderBy("_run_date")
+    w = Window.partitionBy(*key).orderBy("_run_date")
     v = rows.select(
         "account_id",
         "_run_date",
@@ -217,18 +217,18 @@ def _timeline(deltas: DataFrame) -> DataFrame:
     )
 
 
-def _as_of_join(accounts: DataFrame, intervals: DataFrame, cols: list[str]) -> DataFrame:
-    """Each account row of run date d with the interval of its account that holds at d.
+def _as_of_join(accounts: DataFrame, intervals: DataFrame, cols: list[str], at: str = "_run_date") -> DataFrame:
+    """Each account row with the interval of its account that holds at its ``at`` column (the run date).
 
     Intervals of one account do not overlap, so every account row meets at
     most one interval; the join never emits pairs beyond that.
     """
-    a = accounts.select("_run_date", "application_id", "account_id").alias("a")
+    a = accounts.select(*dict.fromkeys(["_run_date", "application_id", "account_id", at])).alias("a")
     t = intervals.alias("t")
     cond = (
         (F.col("a.account_id") == F.col("t.account_id"))
-        & (F.col("t._at") <= F.col("a._run_date"))
-        & (F.col("t._next").isNull() | (F.col("t._next") > F.col("a._run_date")))
+        & (F.col("t._at") <= F.col(f"a.{at}"))
+        & (F.col("t._next").isNull() | (F.col("t._next") > F.col(f"a.{at}")))
     )
     return a.join(t, cond, "left").select(
         "a._run_date", "a.application_id", "a.account_id", *[F.col(f"t.{c}") for c in cols]
@@ -251,8 +251,8 @@ def application_performance_as_of(
     delivery dates and looked up as of d, never by pairing rows.
     """
     money_cols = ["n_ids", "total_cents", "n_amounts"]
-    txn = _as_of_join(accounts, _timeline(_money_deltas(transactions, "transaction_id", "transaction_id")), money_cols)
-    pmt = _as_of_join(accounts, _timeline(_money_deltas(payments, "payment_id", "payment_id")), money_cols)
+    txn = _as_of_join(accounts, _timeline(_money_deltas(transactions, ["transaction_id"], "transaction_id")), money_cols)
+    pmt = _as_of_join(accounts, _timeline(_money_deltas(payments, ["payment_id"], "payment_id")), money_cols)
     w = Window.partitionBy("account_id").orderBy("_run_date")
     dlq = delinquency.where(F.col("account_id").isNotNull()).select(
         "account_id",
@@ -271,6 +271,37 @@ def application_performance_as_of(
     )
 
 
+def application_performance_by_load(
+    apps: DataFrame,
+    accounts: DataFrame,
+    transactions: DataFrame,
+    payments: DataFrame,
+    delinquency: DataFrame,
+    last_loads: DataFrame,
+) -> DataFrame:
+    """The fact of each run date as it stood after that date's last load.
+
+    ``last_loads`` gives each ``_run_date`` the number of its last load (``_load``).
+    ``transactions``, ``payments`` and ``delinquency`` hold the latest row per run
+    date, key and load, with the load's number.  Of later loads nothing counts, and of
+    the others the latest row of each run date and key; spend and payments are looked
+    up in per-account running totals.
+    """
+    cut = accounts.join(last_loads, "_run_date")
+    found = {}
+    for prefix, rows, key in (("txn", transactions, "transaction_id"), ("pmt", payments, "payment_id")):
+        versions = rows.withColumn("_day", F.col("_run_date")).withColumn("_run_date", F.col("_load"))
+        totals = _timeline(_money_deltas(versions, ["_day", key], key))
+        found[prefix] = _finish_summary(_as_of_join(cut, totals, ["n_ids", "total_cents", "n_amounts"], "_load"), prefix)
+    until = F.lead("_load").over(Window.partitionBy("_run_date", "account_id").orderBy("_load"))
+    snapshots = delinquency.where(F.col("account_id").isNotNull()).select(
+        "account_id", F.col("_load").alias("_at"), until.alias("_next"), "days_past_due", "default_flag"
+    )
+    return assemble_fact(
+        apps, accounts, found["txn"], found["pmt"], _as_of_join(cut, snapshots, ["days_past_due", "default_flag"], "_load")
+    )
+
+
 def _finish_summary(joined: DataFrame, prefix: str) -> DataFrame:
     agg = joined.groupBy(*DAY_APP).agg(
         F.sum("n_ids").alias("n"), F.sum("total_cents").alias("c"), F.sum("n_amounts").alias("m")

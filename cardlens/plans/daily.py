@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.audit import run_ledger
+from cardlens.operators.clean import clean_feed
 from cardlens.operators.dimensions import DIMENSIONS as REF_DIMENSIONS
 from cardlens.operators.dimensions import validate_dimension
-from cardlens.operators.fact import application_performance
+from cardlens.operators.fact import application_performance, application_performance_by_load
 from cardlens.operators.metrics import scorecard_comparison
 from cardlens.operators.quality import gate, load_rules, quality_results
 from cardlens.plans import layers
@@ -65,9 +67,11 @@ class Warehouse:
         return self.path("audit")
 
 
-def record_event(spark: SparkSession, wh: Warehouse, batch_id: str, run_date, event: str, status: str, message=None):
-    row = [(batch_id, run_date, event, status, message, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, EVENTS_SCHEMA).write.mode("append").parquet(wh.path("audit/run_events"))
+def record_events(spark: SparkSession, wh: Warehouse, loads: list, event: str, status: str, message: str | None = None):
+    """Append one event for each load (batch_id, run date) to the run ledger's table."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = [(b, d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d), event, status, message, now) for b, d in loads]
+    spark.createDataFrame(rows, EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(wh.path("audit/run_events"))
 
 
 def ledger(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -108,7 +112,7 @@ def run_day(
     if first is None:
         raise ValueError(f"unknown load {batch_id}")
     day = _dt.date.fromisoformat(first["drop_date"])
-    record_event(spark, wh, batch_id, day, "start", "started")
+    record_events(spark, wh, [(batch_id, day)], "start", "started")
     try:
         feeds = {f: read_table(spark, root, FEEDS[f].table).where(F.col("batch_id") == batch_id) for f in FEEDS}
         rules = load_rules(read_table(spark, root, "quality_rules"))
@@ -133,9 +137,9 @@ def run_day(
         report = scorecard_comparison(stored)
         export_metrics_csv(report, wh.reports).collect()
     except Exception as exc:
-        record_event(spark, wh, batch_id, day, "end", "failed", str(exc)[:1000])
+        record_events(spark, wh, [(batch_id, day)], "end", "failed", str(exc))
         raise
-    record_event(spark, wh, batch_id, day, "end", "success")
+    record_events(spark, wh, [(batch_id, day)], "end", "success")
     return scorecard_comparison(
         spark.read.parquet(layers.table_path(wh.marts, layers.FACT_TABLE)).where(F.col("_run_date") == F.lit(day))
     )
@@ -157,25 +161,61 @@ def loads_in_order(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return [(r["batch_id"], r["d"]) for r in rows]
 
 
-def backfill(spark: SparkSession, root: str, wh: Warehouse, stop_after: int | None = None) -> DataFrame:
-    """Run every load in delivery order, resuming after the last load recorded ``success``.
+def _by_load(staged: DataFrame, feed: str, loads: DataFrame) -> DataFrame:
+    """Clean rows of one feed, the latest per run date, key and load, with the load's number ``_load``."""
+    numbered = staged.join(loads, "_batch_id").withColumn("_run_date", F.struct("_run_date", "_load"))
+    clean = clean_feed(numbered, feed)
+    return clean.withColumns({"_run_date": F.col("_run_date._run_date"), "_load": F.col("_run_date._load")})
 
-    Returns, per run date, the report of its last load.  ``stop_after``
-    processes at most that many loads in this call (to spread a long
-    backfill over several runs).
+
+def run_loads(spark: SparkSession, root: str, wh: Warehouse, loads: list[tuple[str, str]], order: list[tuple[str, str]]) -> None:
+    """Run several loads (batch_id, drop_date) together, with every output of ``run_day``.
+
+    Each feed is checked and staged in one pass.  The fact of a run date counts only
+    loads up to that date's last one, ``order`` being the order of all loads.
+    """
+    ids, days = [b for b, _ in loads], sorted({_dt.date.fromisoformat(d) for _, d in loads})
+    record_events(spark, wh, loads, "start", "started")
+    try:
+        manifest = read_table(spark, root, "drop_files").where(F.col("batch_id").isin(ids))
+        feeds = {f: read_table(spark, root, FEEDS[f].table).where(F.col("batch_id").isin(ids)) for f in FEEDS}
+        results = quality_results(feeds, manifest, load_rules(read_table(spark, root, "quality_rules")))
+        export_dq_report(results, wh.reports).collect()
+        stats = [layers.append_staging(feeds[f], f, manifest, wh.staging) for f in FEEDS]
+        reduce(DataFrame.unionByName, stats).withColumn("created_at", F.current_timestamp()).write.mode("append").parquet(
+            wh.path("audit/load_stats")
+        )
+        layers.build_clean_tables(spark, wh.staging, wh.clean, days)
+        load_dimensions(spark, {d.table: read_table(spark, root, d.table) for d in REF_DIMENSIONS}, wh.reference)
+        numbers = [(b, _dt.date.fromisoformat(d), i) for i, (b, d) in enumerate(order[: 1 + max(order.index(x) for x in loads)])]
+        numbered = spark.createDataFrame(numbers, "_batch_id string, _run_date date, _load int")
+        apps, accounts = (t.where(F.col("_run_date").isin(days)) for t in layers.read_clean(spark, wh.clean)[:2])
+        history = [
+            _by_load(layers.read_staged(spark, wh.staging, f), f, numbered.drop("_run_date"))
+            for f in ("transactions", "payments", "delinquency")
+        ]
+        last = numbered.groupBy("_run_date").agg(F.max("_load").alias("_load"))
+        fact = application_performance_by_load(apps, accounts, *history, last)
+        layers.save_fact(fact, wh.marts, days).collect()
+        export_metrics_csv(read_reports(spark, wh).where(F.col("run_date").isin(days)), wh.reports).collect()
+    except Exception as exc:
+        record_events(spark, wh, loads, "end", "failed", str(exc))
+        raise
+    record_events(spark, wh, loads, "end", "success")
+
+
+def backfill(spark: SparkSession, root: str, wh: Warehouse, at_once: int = 100, stop_after: int | None = None) -> DataFrame:
+    """Run all loads in delivery order, ``at_once`` together, going on after those recorded ``success``.
+
+    Returns, per run date, the report of its last load.  After a stop, only loads
+    of the unfinished group are staged again; their repeated rows count once.
+    ``stop_after`` runs at most that many loads in this call.
     """
     done = {r["batch_id"] for r in ledger(spark, wh).where(F.col("status") == "success").collect()}
     order = loads_in_order(spark, root)
-    ran = 0
-    last_of_day: dict[str, str] = {}
-    for batch_id, day in order:
-        last_of_day[day] = batch_id
-        if batch_id in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        run_day(spark, root, batch_id, wh)
-        ran += 1
+    pending = [load for load in order if load[0] not in done][:stop_after]
+    for i in range(0, len(pending), at_once):
+        run_loads(spark, root, wh, pending[i : i + at_once], order)
     return read_reports(spark, wh)
 
 

@@ -544,8 +544,12 @@ def run_day(spark: SparkSession, root: str, batch_id: str | None = None) -> Data
     return _run_day(spark, root, batch_id, wh)
 
 
-def backfill_days(spark: SparkSession, root: str) -> DataFrame:
-    """Every load in delivery order, restartable from the run ledger; report per run date."""
-    from cardlens.plans.daily import backfill
+def backfill_days(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every load in delivery order; the comparison report of each run date after its last load.
 
-    return backfill(spark, root, _warehouse(spark, "backfill"))
+    A backfill that stopped goes on where it was if it gets the same ``folder`` again;
+    without one, it starts in a new folder.
+    """
+    from cardlens.plans.daily import Warehouse, backfill
+
+    return backfill(spark, root, Warehouse(folder) if folder else _warehouse(spark, "backfill"))

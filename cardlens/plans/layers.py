@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.clean import clean_feed
@@ -25,8 +26,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -41,20 +44,24 @@ def append_staging(feed_rows: DataFrame, feed: str, manifest: DataFrame, root: s
     """Append delivered rows to ``stg_<feed>`` with lineage, one write per header layout.
 
     ``manifest`` lists the files to stage (drop_files rows).  Each file's
-    columns are those of its header, so a column first seen in a later file
-    is added as text and is null for earlier rows.  Returns rows appended per
+    columns are those of its header, or the feed's own where the manifest has no
+    header, so a column first seen in a later file is added as text and is null
+    for earlier rows.  Returns rows appended per
     (batch_id, table_name), zero for a header-only file.
     """
     spark = feed_rows.sparkSession
-    files = manifest.where(
-        (F.col("feed") == feed) & (F.col("n_bytes") > 0) & F.col("header").isNotNull()
-    ).select("batch_id", "header").dropDuplicates(["batch_id"])
+    own = F.array(*[F.lit(c) for c in FEEDS[feed].raw_columns])
+    files = (
+        manifest.where((F.col("feed") == feed) & (F.col("n_bytes") > 0))
+        .groupBy("batch_id")
+        .agg(F.coalesce(F.max("header"), own).alias("header"))
+    )
     # Header layouts are few (they change when a sender changes its format).
     layouts = [r["header"] for r in files.select("header").distinct().collect()]
     path = table_path(root, f"stg_{feed}")
     for header in layouts:
         batches = files.where(F.col("header") == F.array(*[F.lit(h) for h in header])).select("batch_id")
-        rows = feed_rows.join(F.broadcast(batches), "batch_id", "left_semi")
+        rows = feed_rows.join(batches, "batch_id", "left_semi")
         cols = [
             (F.col(h) if h in feed_rows.columns else F.lit(None).cast("string")).alias(h)
             for h in header
@@ -87,11 +94,18 @@ def overwrite_partitions(df: DataFrame, path: str, run_dates: list | None) -> No
     if run_dates is None:
         df.write.mode("overwrite").partitionBy("_run_date").parquet(path)
         return
-    for d in run_dates:
-        day = F.lit(d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)))
-        df.where(F.col("_run_date") == day).drop("_run_date").write.mode("overwrite").parquet(
-            partition_path(path, d)
-        )
+    days = {d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in run_dates}
+    written = Observation()
+    (
+        df.where(F.col("_run_date").isin(*days))
+        .observe(written, F.collect_set("_run_date").alias("days"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_run_date")
+        .parquet(path)
+    )
+    for d in days - set(written.get["days"] or []):
+        df.where("false").drop("_run_date").write.mode("overwrite").parquet(partition_path(path, d))
 
 
 def build_clean_tables(spark: SparkSession, staging_root: str, clean_root: str, run_dates: list | None = None) -> DataFrame:
@@ -100,9 +114,7 @@ def build_clean_tables(spark: SparkSession, staging_root: str, clean_root: str,
     Returns rows per (table_name, _run_date) of the rebuilt partitions.
     """
     for feed, spec in FEEDS.items():
-        staged = read_layer(spark, staging_root, spec.staging_table)
-        if staged is None:
-            staged = _empty_staged(spark, feed)
+        staged = read_staged(spark, staging_root, feed)
         if run_dates is not None:
             days = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in run_dates]
             staged = staged.where(F.col("_run_date").isin(days))
@@ -110,6 +122,12 @@ def build_clean_tables(spark: SparkSession, staging_root: str, clean_root: str,
     return clean_counts(spark, clean_root, run_dates)
 
 
+def read_staged(spark: SparkSession, staging_root: str, feed: str) -> DataFrame:
+    """All staged rows of a feed; none if it was never staged."""
+    staged = read_layer(spark, staging_root, FEEDS[feed].staging_table)
+    return _empty_staged(spark, feed) if staged is None else staged
+
+
 def _empty_staged(spark: SparkSession, feed: str) -> DataFrame:
     spec = FEEDS[feed]
     cols = ", ".join(f"{c} string" for c in spec.raw_columns)
