@@ -16,7 +16,7 @@ from cardlens.session import shared_root
 from cardlens.sources import read_table
 
 #: A band matches when all its ROWS agree.  A pair of similarity 0.85 matches in none of the bands
-#: once in 13,000 times, one of 0.8 once in 430.
+#: once in 13,000 times, one of 0.8 in none of the wide ones once in 17,000.
 BANDS, ROWS = 20, 6
 WIDE_BANDS = 32
 #: Members of a bucket that all others are compared with first.
