@@ -118,10 +118,13 @@ def failing(rule: Rule) -> Column:
 
 
 def present_files(drop_files: DataFrame) -> DataFrame:
-    """Manifest rows of delivered, non-empty files: (batch_id, drop_date, feed, header)."""
+    """Manifest rows of delivered, non-empty files: (batch_id, drop_date, feed, header).
+
+    A file whose header is unknown counts as one that names no column.
+    """
     return (
-        drop_files.where((F.col("n_bytes") > 0) & F.col("header").isNotNull())
-        .select("batch_id", "drop_date", "feed", "header")
+        drop_files.where("n_bytes > 0")
+        .select("batch_id", "drop_date", "feed", F.coalesce("header", F.array().cast("array<string>")).alias("header"))
         .dropDuplicates(["batch_id", "feed"])
     )
 

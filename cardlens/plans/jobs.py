@@ -422,7 +422,9 @@ def stage_drop(spark: SparkSession, root: str) -> DataFrame:
     for f in FEEDS:
         s = append_staging(t.feed(f), f, manifest, wh.staging)
         out = s if out is None else out.unionByName(s)
-    return spark.createDataFrame(out.collect(), out.schema)
+    stats = f"{wh.audit}/load_stats"
+    out.withColumn("created_at", F.current_timestamp()).write.parquet(stats)
+    return spark.read.parquet(stats).drop("created_at")
 
 
 def append_staging(spark: SparkSession, root: str) -> DataFrame:
