@@ -19,12 +19,12 @@ def referential_orphans(
     acct_keys = accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct().withColumn("_p", F.lit(True))
 
     def count(rel: str, child: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-        cols = ["_run_date", *[c for c in on if c != "_run_date"]]
-        j = child.select(*cols).join(keys, on, "left")
-        return j.groupBy("_run_date").agg(
+        # Rows are counted per key first, so that a busy account is one row in the join.
+        counted = child.groupBy("_run_date", *[c for c in on if c != "_run_date"]).agg(F.count("*").alias("_n"))
+        return counted.join(keys, on, "left").groupBy("_run_date").agg(
             F.lit(rel).alias("relation"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(F.col("_p").isNull()).alias("n_orphans"),
+            F.sum("_n").alias("n_rows"),
+            F.sum(F.when(F.col("_p").isNull(), F.col("_n")).otherwise(0)).alias("n_orphans"),
         )
 
     parts = [

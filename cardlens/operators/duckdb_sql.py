@@ -310,3 +310,51 @@ e AS (
   FROM s JOIN run_events r ON r.batch_id = s.batch_id AND r.event = 'end' AND r.event_at >= s.started_at)
 SELECT s.batch_id, s.run_date, s.started_at, e.ended_at, coalesce(e.status, 'started') AS status, e.message
 FROM s LEFT JOIN e ON e.batch_id = s.batch_id AND e._rn = 1"""
+
+_FACT_OF = f"({APPLICATION_PERFORMANCE}) f"
+
+SCORE_BAND_COMPARISON = f"""SELECT run_date, scorecard_version, score_band, total_applications, approval_rate_pct, activation_rate_pct, default_rate_pct
+FROM (SELECT _run_date AS run_date, scorecard_version, CAST(floor(bureau_score / 50.0) * 50 AS BIGINT) AS score_band, {KPI_SELECT}
+FROM {_FACT_OF} GROUP BY ALL)"""
+
+APPROVAL_THRESHOLD_CHECK = _with(CLEAN["applications"]) + f"""SELECT a._run_date AS run_date, a.scorecard_version, r.approval_threshold,
+count(*) AS n_approved, count(*) FILTER (WHERE a.bureau_score < r.approval_threshold) AS n_below,
+{_ratio('count(*) FILTER (WHERE a.bureau_score < r.approval_threshold) * 100', 'count(*)', 2)} AS below_threshold_pct
+FROM clean_applications a JOIN ref_scorecards r USING (scorecard_version) WHERE a.decision = 'approved' GROUP BY ALL"""
+
+_TARGETS = """(SELECT 'scorecard_version' AS dimension, scorecard_version AS code, 'approval_rate' AS measure, target_approval_rate AS target FROM ref_scorecards
+UNION ALL SELECT 'scorecard_version', scorecard_version, 'default_rate', expected_default_rate FROM ref_scorecards
+UNION ALL SELECT 'segment', segment_code, 'approval_rate', target_approval_rate FROM ref_segments) t"""
+
+TARGET_ATTAINMENT = f"""SELECT run_date, dimension, code, measure, n_applications, actual_pct, target_pct,
+CAST(CAST(actual_pct AS DECIMAL(18, 2)) - CAST(target_pct AS DECIMAL(18, 2)) AS DOUBLE) AS gap_pct
+FROM (SELECT run_date, dimension, code, measure, total_applications AS n_applications,
+CASE measure WHEN 'approval_rate' THEN approval_rate_pct ELSE default_rate_pct END AS actual_pct,
+CAST(round(CAST(target AS DECIMAL(18, 9)) * 100, 2) AS DOUBLE) AS target_pct
+FROM (SELECT f._run_date AS run_date, dimension, code, measure, target, {KPI_SELECT}
+FROM {_FACT_OF} JOIN {_TARGETS} ON t.code = CASE t.dimension WHEN 'segment' THEN f.segment ELSE f.scorecard_version END GROUP BY ALL))"""
+
+DELINQUENCY_ROLL_RATES = _with(CLEAN["delinquency"]) + f"""SELECT from_days, to_days, count(*) AS n_transitions,
+{_ratio('count(*) * 100', 'sum(count(*)) OVER (PARTITION BY from_days)', 2)} AS share_pct
+FROM (SELECT days_past_due AS from_days, lead(days_past_due) OVER w AS to_days, lead(_run_date) OVER w AS later
+FROM clean_delinquency WHERE account_id IS NOT NULL WINDOW w AS (PARTITION BY account_id ORDER BY _run_date))
+WHERE later IS NOT NULL GROUP BY from_days, to_days"""
+
+SCORE_DISCRIMINATION = f"""WITH scored AS (SELECT scorecard_version AS v, bureau_score AS s, default_flag = 1 AS bad
+FROM ({APPLICATION_PERFORMANCE_ONE_ROW}) WHERE account_id IS NOT NULL AND bureau_score IS NOT NULL),
+sizes AS (SELECT v, count(*) FILTER (WHERE NOT bad) AS n_good, count(*) FILTER (WHERE bad) AS n_bad FROM scored GROUP BY v),
+pairs AS (SELECT g.v, avg(CASE WHEN g.s > b.s THEN 1.0 WHEN g.s = b.s THEN 0.5 ELSE 0.0 END) AS auc
+FROM scored g JOIN scored b ON g.v IS NOT DISTINCT FROM b.v AND NOT g.bad AND b.bad GROUP BY g.v),
+gaps AS (SELECT v, max(gap) AS ks FROM (SELECT c.v, c.s, abs(avg(CASE WHEN x.bad THEN CAST(x.s <= c.s AS INT) END)
+- avg(CASE WHEN NOT x.bad THEN CAST(x.s <= c.s AS INT) END)) AS gap
+FROM (SELECT DISTINCT v, s FROM scored) c JOIN scored x ON c.v IS NOT DISTINCT FROM x.v GROUP BY c.v, c.s) GROUP BY v)
+SELECT z.v AS scorecard_version, n_good, n_bad, CAST(auc AS DOUBLE) AS auc, CAST(2 * auc - 1 AS DOUBLE) AS gini, ks
+FROM sizes z LEFT JOIN pairs p ON z.v IS NOT DISTINCT FROM p.v LEFT JOIN gaps k ON z.v IS NOT DISTINCT FROM k.v"""
+
+LOAD_RECONCILIATION = " UNION ALL ".join(
+    f"""SELECT batch_id, drop_date, '{feed}' AS feed, count(*) AS n_delivered, count(*) FILTER (WHERE place = 1) AS n_kept,
+count(*) FILTER (WHERE place > 1 AND batch_id = winner) AS n_repeated, count(*) FILTER (WHERE batch_id <> winner) AS n_replaced
+FROM (SELECT batch_id, drop_date, row_number() OVER w AS place, first_value(batch_id) OVER w AS winner FROM {spec.table}
+WINDOW w AS (PARTITION BY drop_date, {_nn(spec.key)} ORDER BY delivered_at DESC, batch_id DESC)) GROUP BY batch_id, drop_date"""
+    for feed, spec in FEEDS.items()
+)

@@ -113,7 +113,6 @@ def assemble_fact(
     txn_summary: DataFrame,
     pmt_summary: DataFrame,
     delinquency_rows: DataFrame,
-    keep_cents: bool = False,
 ) -> DataFrame:
     """Join applications, accounts and summaries into fact rows.
 
@@ -152,8 +151,6 @@ def assemble_fact(
         .alias("activation_success"),
         "_run_date",
     ]
-    if keep_cents:
-        cols += [txn_c.alias("_txn_cents"), pmt_c.alias("_pmt_cents")]
     return joined.select(*cols)
 
 

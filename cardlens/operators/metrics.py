@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,12 @@ def kpi_sums() -> list[Column]:
     ]
 
 
+def summed_again() -> list[Column]:
+    """The same sums for larger groups, from rows that hold the sums of smaller ones."""
+    names = ["_n", "_approved", "_approved_active", "_score_sum", "_score_n", "_default_sum", "_active", "_spend_cents", "_pay_cents"]
+    return [F.sum(n).alias(n) for n in names]
+
+
 def kpi_columns() -> list[Column]:
     """The seven KPIs from the columns ``kpi_sums`` produces."""
     n = F.col("_n")
@@ -123,29 +130,18 @@ def scorecard_metrics(fact: DataFrame, versions: list[str] | None = None) -> Dat
 def scorecard_slices(fact: DataFrame) -> DataFrame:
     """KPIs for all 16 subsets of the four dimensions per run date.
 
+    Fact rows are summed once at the finest level; the subsets add up those sums.
     ``grouping_level`` marks dropped dimensions: 8 version, 4 product,
     2 channel, 1 segment; 0 is the full comparison and 15 the whole day.
     """
-    sets = []
-    for level in range(16):
-        kept = [d for i, d in enumerate(DIMENSIONS) if not level & (8 >> i)]
-        sets.append(kept)
-    grouped = fact.select(F.col("_run_date").alias("run_date"), *DIMENSIONS, *_kpi_inputs())
-    agg = grouped.groupingSets(
+    sets = [[d for i, d in enumerate(DIMENSIONS) if not level & (8 >> i)] for level in range(16)]
+    finest = fact.groupBy(F.col("_run_date").alias("run_date"), *DIMENSIONS).agg(*kpi_sums())
+    agg = finest.groupingSets(
         [[F.col("run_date"), *[F.col(d) for d in s]] for s in sets],
         F.col("run_date"),
         *[F.col(d) for d in DIMENSIONS],
-    ).agg(*kpi_sums(), F.grouping_id().alias("grouping_level"))
-    return agg.select(
-        "run_date", *DIMENSIONS, *kpi_columns(), F.col("grouping_level").cast("bigint")
-    )
-
-
-def _kpi_inputs() -> list[str]:
-    return [
-        "decision", "activated_flag", "bureau_score", "default_flag",
-        "txn_amount_30d", "pmt_amount_30d",
-    ]
+    ).agg(*summed_again(), F.grouping_id().alias("grouping_level"))
+    return agg.select("run_date", *DIMENSIONS, *kpi_columns(), F.col("grouping_level").cast("bigint"))
 
 
 def scorecard_side_by_side(report: DataFrame) -> DataFrame:
@@ -277,6 +273,76 @@ def configured_metrics(fact: DataFrame, metrics: list[Metric] | None = None) ->
     return out
 
 
+@dataclass(frozen=True)
+class SourceMetric:
+    """A metric over a table of its own, joined to the fact on equal columns ``on``.
+
+    ``per_key`` names SQL aggregates over the source rows that share a key.
+    ``expression`` is a SQL aggregate of those values over a report group's keys,
+    where ``n_rows`` is the number of the group's fact rows that hold the key.  So
+    source rows are never repeated for each fact row.
+    """
+
+    name: str
+    source: str
+    on: tuple[str, ...]
+    per_key: dict[str, str]
+    expression: str
+
+
+DEFAULT_SOURCE_METRICS = [
+    SourceMetric(
+        "avg_transaction_frequency",
+        "clean_transactions",
+        ("account_id",),
+        {"n_spent": "COUNT(transaction_date)", "n_months": "COUNT(DISTINCT TRUNC(transaction_date, 'MONTH'))"},
+        _ratio_sql("SUM(n_rows * n_spent)", "SUM(n_months)", 1),
+    ),
+    SourceMetric(
+        "payment_consistency_rate",
+        "clean_payments",
+        ("account_id",),
+        {"n_paid": "COUNT(*)", "n_on_time": "COUNT_IF(payment_status = 'on_time')"},
+        _ratio_sql("SUM(n_rows * n_on_time) * 100", "SUM(n_rows * n_paid)", 2),
+    ),
+    SourceMetric(
+        "delinquency_severity_score",
+        "clean_delinquency",
+        ("account_id",),
+        {"days": "SUM(days_past_due)", "n_known": "COUNT(days_past_due)"},
+        _ratio_sql("SUM(n_rows * days)", "SUM(n_rows * n_known)", 1),
+    ),
+]
+
+
+def configured_report(
+    fact: DataFrame,
+    sources: dict[str, DataFrame],
+    metrics: list[Metric] | None = None,
+    source_metrics: list[SourceMetric] | None = None,
+) -> DataFrame:
+    """``configured_metrics`` with further metrics from ``sources``, null where a group has none of their rows.
+
+    A metric that names an unknown table or column fails the job, by its name, before any work runs.
+    """
+    groups = ["run_date", *DIMENSIONS]
+    report = configured_metrics(fact, metrics)
+    names = [c for c in report.columns if c not in groups]
+    for m in DEFAULT_SOURCE_METRICS if source_metrics is None else source_metrics:
+        if m.source not in sources:
+            raise MetricColumnError(f"metric {m.name!r} reads a table that does not exist: {m.source}")
+        try:
+            per_key = sources[m.source].groupBy(*m.on).agg(*[F.expr(e).alias(n) for n, e in m.per_key.items()])
+            held = fact.groupBy(F.col("_run_date").alias("run_date"), *DIMENSIONS, *m.on).agg(F.count("*").alias("n_rows"))
+            value = held.join(per_key, list(m.on)).groupBy(*groups).agg(F.expr(m.expression).alias(m.name))
+        except AnalysisException as e:
+            raise MetricColumnError(f"metric {m.name!r} can't be computed: {e}") from e
+        report = report.unionByName(value, allowMissingColumns=True)
+        names.append(m.name)
+    # Each group has one value of each metric; grouping also matches null dimensions.
+    return report.groupBy(*groups).agg(*[F.max(n).alias(n) for n in names])
+
+
 def _fact_accounts(fact: DataFrame) -> DataFrame:
     """Fact rows with an account, counted per report group and account."""
     return (

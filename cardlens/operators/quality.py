@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -200,7 +201,8 @@ def _quoted_list(arr: Column) -> Column:
     return F.concat(F.lit("["), inner, F.lit("]"))
 
 
-def _required_by_feed(rules: list[Rule]) -> dict[str, list[str]]:
+def required_columns(rules: list[Rule]) -> dict[str, list[str]]:
+    """The columns that each feed's files must have, in rule order."""
     req: dict[str, list[str]] = {}
     for r in rules:
         if r.rule == "required":
@@ -210,7 +212,7 @@ def _required_by_feed(rules: list[Rule]) -> dict[str, list[str]]:
 
 def _feed_required(rules: list[Rule]) -> Column:
     """The required column list of the row's feed, as an array column."""
-    req = _required_by_feed(rules)
+    req = required_columns(rules)
     expr = F.array().cast("array<string>")
     for feed, cols in req.items():
         expr = F.when(F.col("feed") == feed, F.array(*[F.lit(c) for c in cols])).otherwise(expr)
@@ -453,10 +455,12 @@ def offending_values(
                 )
             )
             parts.append(dup.withColumn("table", F.lit(feed)).join(files, "batch_id").where(F.array_contains("header", F.col("col"))))
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    w = Window.partitionBy("batch_id", "table", "check").orderBy(F.col("value").asc_nulls_first())
-    ranked = allv.withColumn("_rank", F.row_number().over(w))
-    keep = ~F.col("rule").isin("range", "dup_id") | (F.col("_rank") <= top)
-    return ranked.where(keep).select("batch_id", "table", "check", "value", F.col("n_rows").cast("bigint"))
+    found = reduce(DataFrame.unionByName, parts)
+    limited = F.col("rule").isin("range", "dup_id")
+    least = Window.partitionBy("batch_id", "table", "check").orderBy(F.col("value").asc_nulls_first())
+    ranked = found.where(limited).withColumn("_place", F.row_number().over(least)).where(F.col("_place") <= top)
+    return (
+        found.where(~limited)
+        .unionByName(ranked.drop("_place"))
+        .select("batch_id", "table", "check", "value", F.col("n_rows").cast("bigint"))
+    )

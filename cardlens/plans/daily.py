@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from cardlens.operators.audit import run_ledger
 from cardlens.operators.clean import clean_feed
 from cardlens.operators.dimensions import DIMENSIONS as REF_DIMENSIONS
-from cardlens.operators.dimensions import validate_dimension
+from cardlens.operators.dimensions import validate_dimension, wrong_types
 from cardlens.operators.fact import application_performance, application_performance_by_load
+from cardlens.operators.lineage import stamp_feed
 from cardlens.operators.metrics import scorecard_comparison
 from cardlens.operators.quality import gate, load_rules, quality_results
 from cardlens.plans import layers
@@ -82,20 +83,16 @@ def ledger(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def load_dimensions(spark: SparkSession, refs: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Validate the four reference tables (non-null unique keys, typed schema), then replace them in full."""
-    checks = None
-    typed = {}
-    for d in REF_DIMENSIONS:
-        cols = [f.split(" ") for f in d.schema.split(", ")]
-        typed[d.table] = refs[d.table].select(*[F.col(n).cast(t).alias(n) for n, t in cols])
-        v = validate_dimension(typed[d.table], d)
-        checks = v if checks is None else checks.unionByName(v)
-    result = checks.collect()  # four rows
+    """Check the four reference tables (types, non-null unique keys), then replace the stored copies in full."""
+    wrong = {d.table: cols for d in REF_DIMENSIONS if (cols := wrong_types(refs[d.table], d))}
+    if wrong:
+        raise ValueError(f"reference tables without columns of these types: {wrong}")
+    result = reduce(DataFrame.unionByName, [validate_dimension(refs[d.table], d) for d in REF_DIMENSIONS]).collect()  # four rows
     bad = [r["table_name"] for r in result if not r["passed"]]
     if bad:
         raise ValueError(f"reference tables with null or repeated keys: {bad}")
-    for name, df in typed.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    for d in REF_DIMENSIONS:
+        refs[d.table].select(*[f.split(" ")[0] for f in d.schema.split(", ")]).write.mode("overwrite").parquet(f"{folder}/{d.table}")
     return spark.createDataFrame([r.asDict() for r in result], "table_name string, n_rows long, passed boolean")
 
 
@@ -161,7 +158,7 @@ def loads_in_order(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return [(r["batch_id"], r["d"]) for r in rows]
 
 
-def _by_load(staged: DataFrame, feed: str, loads: DataFrame) -> DataFrame:
+def clean_by_load(staged: DataFrame, feed: str, loads: DataFrame) -> DataFrame:
     """Clean rows of one feed, the latest per run date, key and load, with the load's number ``_load``."""
     numbered = staged.join(loads, "_batch_id").withColumn("_run_date", F.struct("_run_date", "_load"))
     clean = clean_feed(numbered, feed)
@@ -191,7 +188,7 @@ def run_loads(spark: SparkSession, root: str, wh: Warehouse, loads: list[tuple[s
         numbered = spark.createDataFrame(numbers, "_batch_id string, _run_date date, _load int")
         apps, accounts = (t.where(F.col("_run_date").isin(days)) for t in layers.read_clean(spark, wh.clean)[:2])
         history = [
-            _by_load(layers.read_staged(spark, wh.staging, f), f, numbered.drop("_run_date"))
+            clean_by_load(layers.read_staged(spark, wh.staging, f), f, numbered.drop("_run_date"))
             for f in ("transactions", "payments", "delinquency")
         ]
         last = numbered.groupBy("_run_date").agg(F.max("_load").alias("_load"))
@@ -219,6 +216,21 @@ def backfill(spark: SparkSession, root: str, wh: Warehouse, at_once: int = 100,
     return read_reports(spark, wh)
 
 
+def first_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The comparison report of every run date as it stood after that date's first load."""
+    order = [(b, _dt.date.fromisoformat(d), i) for i, (b, d) in enumerate(loads_in_order(spark, root))]
+    loads = spark.createDataFrame(order, "_batch_id string, _run_date date, _load int")
+    first = loads.groupBy("_run_date").agg(F.min("_load").alias("_load"))
+    staged = {f: stamp_feed(read_table(spark, root, FEEDS[f].table), f) for f in FEEDS}
+    until = loads.select("_batch_id", "_load").join(first.withColumnRenamed("_load", "_first"), F.col("_load") <= F.col("_first"))
+    now = [
+        clean_feed(staged[f].join(until.select("_batch_id", "_run_date"), ["_batch_id", "_run_date"], "left_semi"), f)
+        for f in ("applications", "accounts")
+    ]
+    history = [clean_by_load(staged[f], f, loads.drop("_run_date")) for f in ("transactions", "payments", "delinquency")]
+    return scorecard_comparison(application_performance_by_load(*now, *history, first))
+
+
 def read_reports(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The comparison report of every run date from its stored fact partition."""
     return scorecard_comparison(spark.read.parquet(layers.table_path(wh.marts, layers.FACT_TABLE)))

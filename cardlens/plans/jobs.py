@@ -8,6 +8,7 @@ checkpoint folder (see ``cardlens.session.workspace``) and return a summary.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from cardlens.functions.text import lenient_real
 from cardlens.operators import fact as fact_ops
 from cardlens.operators import metrics as metric_ops
+from cardlens.operators import scorecard_analysis as analysis
 from cardlens.operators.clean import filter_run_date as _filter_run_date
 from cardlens.operators.dedup import dedup_latest as _dedup_latest
 from cardlens.operators.lineage import stamp_feed
+from cardlens.plans.layers import table_exists
 from cardlens.plans.tables import FeedTables
 from cardlens.sources.feeds import FEEDS
 
@@ -213,6 +216,52 @@ def delinquency_severity_score(spark: SparkSession, root: str) -> DataFrame:
     return metric_ops.delinquency_severity_score(t.fact, t.delinquency)
 
 
+def configured_report(spark: SparkSession, root: str, metrics=None, source_metrics=None) -> DataFrame:
+    """The comparison report with metrics given as data, some from tables of their own."""
+    t = FeedTables(spark, root)
+    sources = {spec.clean_table: t.clean(f) for f, spec in FEEDS.items()}
+    return metric_ops.configured_report(t.fact, sources, metrics, source_metrics)
+
+
+def score_band_comparison(spark: SparkSession, root: str, width: int = 50) -> DataFrame:
+    """Approval, activation and default rates per bureau-score band and version."""
+    return analysis.score_band_comparison(FeedTables(spark, root).fact, width)
+
+
+def approval_threshold_check(spark: SparkSession, root: str) -> DataFrame:
+    """Share of approved applications below their scorecard's threshold."""
+    t = FeedTables(spark, root)
+    return analysis.approval_threshold_check(t.applications, t.table("ref_scorecards"))
+
+
+def target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """Approval and default rates beside their targets."""
+    t = FeedTables(spark, root)
+    return analysis.target_attainment(t.fact, t.table("ref_scorecards"), t.table("ref_segments"))
+
+
+def delinquency_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of accounts between days-past-due levels."""
+    return analysis.delinquency_roll_rates(FeedTables(spark, root).delinquency)
+
+
+def score_discrimination(spark: SparkSession, root: str) -> DataFrame:
+    """How well the bureau score separates defaulting from good accounts."""
+    return analysis.score_discrimination(application_performance_one_row(spark, root))
+
+
+def scorecard_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Differences of the two scorecards' rates, tested against chance."""
+    return analysis.scorecard_significance(application_performance_one_row(spark, root))
+
+
+def report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """KPIs that later deliveries changed since each run date's first report."""
+    from cardlens.plans.daily import first_reports
+
+    return analysis.report_revisions(first_reports(spark, root), scorecard_comparison(spark, root))
+
+
 # --- data quality --------------------------------------------------------------------
 
 def _quality_inputs(spark: SparkSession, root: str):
@@ -325,6 +374,14 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
     return _stats({f: t.feed(f) for f in FEEDS}, t.table("drop_files"))
 
 
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every load's delivered rows: kept, repeated, or replaced by another load."""
+    from cardlens.operators.audit import load_reconciliation as _reconcile
+
+    t = FeedTables(spark, root)
+    return reduce(DataFrame.unionByName, [_reconcile(t.feed(f), f) for f in FEEDS])
+
+
 def late_loads(spark: SparkSession, root: str) -> DataFrame:
     """Loads delivered after their drop date, with lateness and contents."""
     from cardlens.operators.audit import late_loads as _late
@@ -336,10 +393,10 @@ def late_loads(spark: SparkSession, root: str) -> DataFrame:
 def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each staging table's column list as header columns appear over time."""
     from cardlens.operators.audit import evolve_schema as _evolve
-    from cardlens.operators.quality import _required_by_feed, load_rules
+    from cardlens.operators.quality import required_columns, load_rules
 
     t = FeedTables(spark, root)
-    req = _required_by_feed(load_rules(t.table("quality_rules")))
+    req = required_columns(load_rules(t.table("quality_rules")))
     return _evolve(t.table("drop_files"), req)
 
 
@@ -379,11 +436,10 @@ def _refs(t: FeedTables) -> dict[str, DataFrame]:
 
 def enrich_performance(spark: SparkSession, root: str) -> DataFrame:
     """The fact with product, channel, segment and scorecard attributes."""
-    from cardlens.operators.dimensions import enrich, small_enough_to_broadcast
+    from cardlens.operators.dimensions import enrich
 
     t = FeedTables(spark, root)
-    refs = _refs(t)
-    return enrich(t.fact, refs, broadcast=small_enough_to_broadcast(refs))
+    return enrich(t.fact, _refs(t))
 
 
 def unknown_dimension_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -504,6 +560,40 @@ def export_metrics_csv(spark: SparkSession, root: str) -> DataFrame:
     return _export(scorecard_comparison(spark, root), wh.reports)
 
 
+def export_performance(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact in export order, also written as one CSV file per run date."""
+    from cardlens.plans.exports import export_performance as _export
+    from cardlens.plans.layers import FACT_TABLE, table_path
+    from cardlens.plans.layers import save_fact as _save
+
+    wh = _warehouse(spark, "performance-csv")
+    fact = FeedTables(spark, root).fact
+    _save(fact, wh.marts)
+    stored = spark.read.parquet(table_path(wh.marts, FACT_TABLE)).select(fact.columns)
+    _export(stored, f"{wh.reports}/application_performance")
+    return metric_ops.ordered_fact(stored)
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Store rows that break quality rules apart from the others, with their reasons; rows per load and set of reasons.
+
+    Each feed's folder has two parts, ``state=quarantined`` and ``state=accepted``.
+    """
+    from cardlens.operators.quarantine import judge_rows
+
+    _, feeds, files, rules = _quality_inputs(spark, root)
+    wh, counts = _warehouse(spark, "quarantine"), []
+    for f, rows in feeds.items():
+        path = wh.path(f"judged/{f}")
+        state = F.when(F.size("failed_checks") > 0, "quarantined").otherwise("accepted")
+        judge_rows(rows, f, files, rules).withColumn("state", state).write.partitionBy("state").parquet(path)
+        if table_exists(spark, path):
+            reasons = F.array_join("failed_checks", "; ").alias("failed_checks")
+            counts.append(spark.read.parquet(path).groupBy("batch_id", F.lit(f).alias("table"), reasons).agg(F.count("*").alias("n_rows")))
+    empty = spark.createDataFrame([], "batch_id string, table string, failed_checks string, n_rows bigint")
+    return reduce(DataFrame.unionByName, counts, empty)
+
+
 def export_dq_report(spark: SparkSession, root: str) -> DataFrame:
     """Each load's quality results as a JSON array and a CSV file."""
     from cardlens.plans.exports import export_dq_report as _export
@@ -522,7 +612,9 @@ def dq_gate(spark: SparkSession, root: str) -> DataFrame:
     results = dq_suite(spark, root).cache()
     _export(results, wh.reports).collect()
     verdict = gate(results)
-    return spark.createDataFrame(verdict.collect(), verdict.schema)
+    loads = spark.createDataFrame(verdict.collect(), verdict.schema)
+    results.unpersist()
+    return loads
 
 
 def run_day(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:

@@ -171,14 +171,29 @@ def read_clean(spark: SparkSession, clean_root: str) -> tuple[DataFrame, ...]:
 FACT_TABLE = "application_performance"
 
 
+class FactNotSaved(RuntimeError):
+    """Saving the fact failed; ``report`` says so in the columns of ``save_fact``'s result."""
+
+    def __init__(self, report: dict):
+        super().__init__(report["message"])
+        self.report = report
+
+
 def save_fact(fact: DataFrame, root: str, run_dates: list | None = None) -> DataFrame:
-    """Write the fact, replacing only the run-date partitions it builds; report per run date."""
+    """Write the fact, replacing only the run-date partitions it builds; report per run date.
+
+    A failure raises FactNotSaved, whose report has the status ``error``.
+    """
     spark = fact.sparkSession
     path = table_path(root, FACT_TABLE)
-    if run_dates is None:
-        fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_run_date").parquet(path)
-    else:
-        overwrite_partitions(fact, path, run_dates)
+    try:
+        if run_dates is None:
+            fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_run_date").parquet(path)
+        else:
+            overwrite_partitions(fact, path, run_dates)
+    except Exception as e:
+        failed = {"run_date": None, "status": "error", "message": str(e), "record_count": 0, "column_names": fact.columns}
+        raise FactNotSaved(failed) from e
     stored = spark.read.parquet(path)
     counts = stored.groupBy("_run_date").agg(F.count(F.lit(1)).alias("record_count"))
     if run_dates is not None:

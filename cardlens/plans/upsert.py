@@ -2,53 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.clean import clean_feed
 from cardlens.operators.lineage import stamp_feed
 from cardlens.plans.layers import overwrite_partitions, table_exists
 
-_STAGED_TYPES = {"_run_date": "date", "_ingested_at": "timestamp", "_batch_id": "string"}
 
-
-def _as_candidates(clean_rows: DataFrame, feed: str) -> DataFrame:
-    """Stored clean rows in staged shape, so they compete with new rows by the same ordering.
-
-    The clean layer keeps ``_ingested_at`` but not the batch id; stored rows
-    enter with their own ingest time, and an empty batch id only matters
-    against a row delivered at the very same instant.
-    """
-    from cardlens.sources.feeds import FEEDS
-
-    spec = FEEDS[feed]
-    cols = [
-        (F.col(c).cast("string") if c in clean_rows.columns else F.lit(None).cast("string")).alias(c)
-        for c in spec.raw_columns
-    ]
-    return clean_rows.select(*cols, "_run_date", F.lit(None).cast("string").alias("_source_file"), "_ingested_at", F.lit("").alias("_batch_id"))
+def deliveries_path(path: str) -> str:
+    """Where the delivered rows behind the clean table at ``path`` are kept."""
+    return f"{path.rstrip('/')}_deliveries"
 
 
 def upsert_load(spark: SparkSession, load_rows: DataFrame, feed: str, path: str) -> None:
     """Merge one load's rows into the clean table at ``path``.
 
-    Only the run dates the load touches are read and rewritten.  The merged
-    rows are checkpointed to the shared checkpoint folder before the old
-    partitions are replaced, so the write never reads the files it replaces.
-    Merging the same load twice, or loads in another order, gives the same
-    table because the latest-wins choice is a maximum.
+    The load is first appended to a table of delivered rows, which is never
+    rewritten; then the run dates that it touches are rebuilt from there.  A stop
+    at any point loses nothing: merging the load again completes the table.
+    Merging a load twice, or loads in another order, gives the same table, because
+    delivered rows keep everything that the latest-wins choice compares.
     """
-    from cardlens.session import shared_root
-
-    shared_root(spark)
-    new = stamp_feed(load_rows, feed)
-    days = [r["_run_date"] for r in new.select("_run_date").distinct().collect()]
-    if not days:
-        return
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col("_run_date").isin(days))
-        merged_input = _as_candidates(stored, feed).unionByName(new)
-    else:
-        merged_input = new
-    merged = clean_feed(merged_input, feed).checkpoint(eager=True)
-    overwrite_partitions(merged, path, days)
+    touched = Observation()
+    new = stamp_feed(load_rows, feed).observe(touched, F.collect_set("_run_date").alias("days"))
+    new.write.mode("append").partitionBy("_run_date").parquet(deliveries_path(path))
+    if days := touched.get["days"]:
+        delivered = spark.read.parquet(deliveries_path(path)).where(F.col("_run_date").isin(days))
+        overwrite_partitions(clean_feed(delivered, feed), path, days)
+
+
+def deliveries(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows ever merged into the clean table at ``path``; None before the first load."""
+    stored = deliveries_path(path)
+    return spark.read.parquet(stored) if table_exists(spark, stored) else None

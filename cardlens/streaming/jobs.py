@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators.clean import clean_feed
 from cardlens.operators.fact import application_performance
 from cardlens.operators.lineage import stamp_feed
 from cardlens.operators.metrics import scorecard_comparison
 from cardlens.plans import layers
-from cardlens.plans.upsert import upsert_load
+from cardlens.plans.upsert import deliveries, upsert_load
 from cardlens.sources.feeds import FEEDS
 
 
@@ -67,23 +66,22 @@ def stream_clean_upsert(
     q.awaitTermination()
 
 
-def _affected_run_dates(spark: SparkSession, clean_root: str, load: DataFrame) -> list:
-    """Run dates whose fact a load can change: its own, and those whose accounts it touches."""
-    own = [r["d"] for r in load.select(F.to_date("drop_date").alias("d")).distinct().collect()]
-    touched = None
+def _affected_run_dates(spark: SparkSession, clean_root: str, own: list) -> list:
+    """Run dates whose fact can change with loads of the run dates ``own``: those, and all that share an account with them.
+
+    Accounts are looked up among all rows ever delivered.  So a row that moved to another
+    account still leads to its former one, also when a stopped batch is merged again.
+    """
+    touched = []
     for feed in ("accounts", "transactions", "payments", "delinquency"):
-        key = "account_id"
-        ids = load.where(F.col("_feed") == feed).select(F.col(key).alias("account_id"))
-        stored = layers.read_layer(spark, clean_root, FEEDS[feed].clean_table)
-        if stored is not None:
-            ids = ids.unionByName(stored.where(F.col("_run_date").isin(own)).select("account_id"))
-        touched = ids if touched is None else touched.unionByName(ids)
+        rows = deliveries(spark, f"{clean_root}/{FEEDS[feed].clean_table}")
+        if rows is not None:
+            touched.append(rows.where(F.col("_run_date").isin(own)).select("account_id"))
     accounts = layers.read_layer(spark, clean_root, "clean_accounts")
-    if accounts is None:
+    if accounts is None or not touched:
         return own
-    more = accounts.join(touched.where(F.col("account_id").isNotNull()).distinct(), "account_id", "left_semi")
-    days = {r["_run_date"] for r in more.select("_run_date").distinct().collect()}
-    return sorted(set(own) | days)
+    shared = accounts.join(reduce(DataFrame.unionByName, touched).distinct(), "account_id", "left_semi")
+    return sorted({r["_run_date"] for r in shared.select("_run_date").distinct().collect()}.union(own))
 
 
 def stream_scorecard_comparison(
@@ -101,19 +99,19 @@ def stream_scorecard_comparison(
     report_path = f"{warehouse}/marts/scorecard_comparison"
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        # merging is order-free, so the loads of one micro-batch are merged together
-        for load in (batch,):
-            days = _affected_run_dates(spark, clean_root, load)
-            for feed, spec in FEEDS.items():
-                rows = load.where(F.col("_feed") == feed).select(*spec.raw_columns, "drop_date", "file_name", "batch_id", "delivered_at")
-                upsert_load(spark, rows, feed, f"{clean_root}/{spec.clean_table}")
-            clean = layers.read_clean(spark, clean_root)
-            apps = clean[0].where(F.col("_run_date").isin(days))
-            fact = application_performance(apps, *clean[1:]).checkpoint(eager=True)
-            layers.overwrite_partitions(fact, fact_path, days)
-            report = scorecard_comparison(spark.read.parquet(fact_path).where(F.col("_run_date").isin(days)))
-            report = report.withColumn("_run_date", F.col("run_date")).checkpoint(eager=True)
-            layers.overwrite_partitions(report, report_path, days)
+        # Merging is free of order, so the loads of one micro-batch are merged together.
+        batch = batch.persist()
+        own = [r["d"] for r in batch.select(F.to_date("drop_date").alias("d")).distinct().collect()]
+        for feed, spec in FEEDS.items():
+            rows = batch.where(F.col("_feed") == feed).select(*spec.raw_columns, "drop_date", "file_name", "batch_id", "delivered_at")
+            upsert_load(spark, rows, feed, f"{clean_root}/{spec.clean_table}")
+        batch.unpersist()
+        days = _affected_run_dates(spark, clean_root, own)
+        apps, accounts, *history = layers.read_clean(spark, clean_root)
+        current = F.col("_run_date").isin(days)
+        layers.overwrite_partitions(application_performance(apps.where(current), accounts.where(current), *history), fact_path, days)
+        report = scorecard_comparison(spark.read.parquet(fact_path).where(current)).withColumn("_run_date", F.col("run_date"))
+        layers.overwrite_partitions(report, report_path, days)
 
     q = (
         _load_stream(spark, landing, schema, loads_per_batch)

@@ -18,6 +18,8 @@ CHECKED = [
     "avg_transaction_frequency", "payment_consistency_rate", "delinquency_severity_score",
     "fact_row_inflation", "application_performance_window_30d", "application_performance_as_of",
     "application_performance_one_row", "run_ledger",
+    "score_band_comparison", "approval_threshold_check", "target_attainment", "delinquency_roll_rates",
+    "score_discrimination", "load_reconciliation",
 ]
 
 
