@@ -14,84 +14,68 @@ from __future__ import annotations
 
 import csv
 import io
-from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardlens.sources.files import _fs_and_path
 
+def _header(spark: SparkSession, path) -> list[str]:
+    """The first record of a CSV file, read to its end however long it is."""
+    jvm = spark._jvm
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        record = lines.readLine() or ""
+        while record.count('"') % 2 and (more := lines.readLine()) is not None:
+            record += "\n" + more
+    finally:
+        lines.close()
+    return next(csv.reader(io.StringIO(record.removeprefix("\ufeff"))), [])
 
-def list_csv_files(folder: str) -> list[tuple[str, int]]:
-    """(path, size) of every ``.csv`` file under ``folder``."""
-    import pyarrow.fs as pafs
-
-    fs, base = _fs_and_path(folder)
-    infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
-    return [(i.path, i.size) for i in infos if i.type == pafs.FileType.File and i.path.endswith(".csv")]
 
+def read_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The header of every ``.csv`` file with content under ``folder``, by the file's URI."""
+    files = (
+        spark.read.format("binaryFile")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .load(folder)
+        .where("length > 0")
+        .select(F.col("_metadata.file_path").alias("file"))
+    )
+    jvm = spark._jvm
+    found = {r["file"]: _header(spark, jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r["file"]))) for r in files.collect()}
+    return {file: header for file, header in found.items() if header}
 
-def read_header(folder: str, path: str) -> list[str] | None:
-    """The header fields of one CSV file (first record), or None when empty."""
-    fs, _ = _fs_and_path(folder)
-    with fs.open_input_stream(path) as f:
-        head = f.read(1 << 16).decode("utf-8", errors="replace")
-    if not head.strip():
-        return None
-    return next(csv.reader(io.StringIO(head)))
 
+def read_drop_folder(spark: SparkSession, headers: dict[str, list[str]], line_breaks: bool = False) -> dict[tuple[str, ...], DataFrame]:
+    """One raw-text DataFrame per header layout, each with a ``_file`` column (the file's URI).
 
-def read_drop_folder(spark: SparkSession, folder: str) -> dict[tuple[str, ...], DataFrame]:
-    """One raw-text DataFrame per header layout, each with a ``_file`` column (the file path)."""
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path, size in list_csv_files(folder):
-        if size == 0:
-            continue
-        header = read_header(folder, path)
-        if header:
-            groups[tuple(header)].append(path)
-    out = {}
-    for header, paths in groups.items():
-        schema = StructType([StructField(h, StringType()) for h in header])
-        df = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("enforceSchema", False)
-            .schema(schema)
+    Set ``line_breaks`` if values may hold some; each file is then read by a single task.
+    """
+    jvm, out = spark._jvm, {}
+    for header in sorted(set(map(tuple, headers.values()))):
+        paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString() for f, h in headers.items() if tuple(h) == header]
+        rows = (
+            spark.read.options(header=True, multiLine=line_breaks, escape='"', enforceSchema=False)
+            .schema(StructType([StructField(h, StringType()) for h in header]))
             .csv(paths)
         )
-        out[header] = df.withColumn("_file", F.col("_metadata.file_path"))
+        out[header] = rows.withColumn("_file", F.col("_metadata.file_path"))
     return out
 
 
-def scan_summary(spark: SparkSession, folder: str) -> DataFrame:
+def scan_summary(spark: SparkSession, folder: str, line_breaks: bool = False) -> DataFrame:
     """One row per file read: batch_id and feed from its path, row count and header columns."""
-    parts = []
-    for header, df in read_drop_folder(spark, folder).items():
-        counts = df.groupBy("_file").agg(F.count(F.lit(1)).alias("n_rows"))
-        parts.append(counts.withColumn("columns", F.array(*[F.lit(h) for h in header])))
-    # header-only files have no rows, so list them from the header pass too
-    spark_files = None
-    for p in parts:
-        spark_files = p if spark_files is None else spark_files.unionByName(p)
-    listed = []
-    for path, size in list_csv_files(folder):
-        if size == 0:
-            continue
-        header = read_header(folder, path)
-        if header:
-            listed.append((path, header))
-    base = spark.createDataFrame(listed, "_path string, columns array<string>")
-    counts = spark_files.select(
-        F.regexp_replace("_file", "^file:(//)?", "").alias("_path"), "n_rows"
-    ) if spark_files is not None else None
-    j = base.join(counts, "_path", "left") if counts is not None else base.withColumn("n_rows", F.lit(0))
-    parts_col = F.split("_path", "/")
-    return j.select(
-        F.element_at(parts_col, -2).alias("batch_id"),
-        F.regexp_replace(F.element_at(parts_col, -1), r"\.csv$", "").alias("feed"),
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        "columns",
+    headers = read_headers(spark, folder)
+    places = [(file, *unquote(file).removesuffix(".csv").split("/")[-2:], header) for file, header in headers.items()]
+    files = spark.createDataFrame(places, "_file string, batch_id string, feed string, columns array<string>")
+    none = spark.createDataFrame([], "_file string, n_rows bigint")
+    layouts = read_drop_folder(spark, headers, line_breaks).values()
+    counts = reduce(DataFrame.unionByName, [df.groupBy("_file").agg(F.count("*").alias("n_rows")) for df in layouts], none)
+    # A file that holds only a header has no rows to count.
+    return files.join(counts, "_file", "left").select(
+        "batch_id", "feed", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "columns"
     )

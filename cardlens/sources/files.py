@@ -1,23 +1,31 @@
-"""Writing small named files (reports) to a local or remote folder from executors."""
+"""Paths on the session's file systems, and small named files (reports) written by executors."""
 
 from __future__ import annotations
 
 from urllib.parse import urlparse
 
+from pyspark.sql import SparkSession
 
-def _fs_and_path(folder: str):
-    import pyarrow.fs as pafs
 
-    parsed = urlparse(folder)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else folder
-    fs, path = pafs.FileSystem.from_uri(folder)
-    return fs, path
+def full_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system's scheme; without one, the session's default file system is meant."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def write_text(folder: str, name: str, text: str) -> None:
-    """Write ``text`` as ``<folder>/<name>`` (UTF-8), creating the folder if needed."""
-    fs, path = _fs_and_path(folder)
+    """Write ``text`` as ``<folder>/<name>`` (UTF-8), creating the folder if needed.
+
+    Runs inside tasks, which have no Spark session: give a folder from ``full_path``.
+    """
+    import pyarrow.fs as pafs
+
+    parsed = urlparse(folder)
+    if parsed.scheme in ("", "file"):
+        fs, path = pafs.LocalFileSystem(), parsed.path
+    else:
+        # Spark calls the same store s3a that others call s3.
+        fs, path = pafs.FileSystem.from_uri(parsed._replace(scheme={"s3a": "s3"}.get(parsed.scheme, parsed.scheme)).geturl())
     fs.create_dir(path, recursive=True)
     with fs.open_output_stream(f"{path.rstrip('/')}/{name}") as out:
         out.write(text.encode("utf-8"))
