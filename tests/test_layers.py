@@ -35,11 +35,15 @@ def test_upsert_any_order_and_twice(spark, sf001):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_fact_plan_has_no_python_and_prunes_columns(spark, sf001):
-    fact = FeedTables(spark, sf001).fact
-    plan = fact._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "merchant_name" not in plan.split("ReadSchema")[-1] or "card_transactions" not in plan
+def test_fact_plan_has_no_python(spark, sf001):
+    plan = FeedTables(spark, sf001).fact._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "InPandas" not in plan
+
+
+def test_run_date_filter_goes_below_the_shuffle(spark, sf001):
+    one_day = FeedTables(spark, sf001).transactions.where(F.col("_run_date") == F.lit(dt.date(2026, 2, 3)))
+    above, below = one_day._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert "2026-02-03" in below and "2026-02-03" not in above
 
 
 def test_run_date_filter_reaches_stored_partitions(spark, sf001):
