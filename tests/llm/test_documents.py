@@ -154,6 +154,19 @@ def test_personal_data_and_redaction(docs, texts, no_docs):
     assert redact(no_docs, find_personal_data(no_docs)).count() == 0
 
 
+def test_numbers_that_run_into_each_other(spark):
+    # Made-up numbers; the cards are the usual test numbers of no account.
+    other, phone = "5500 0000 0000 0004", "+1 (555) 555-0100"
+    texts = [f"é {CARD} {other} x", f"{phone} 4111111111111111 {IP}", f"to 4111111111111111 {IP}", "7536784127813051 7536784127813051", f"12 {CARD}"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    spans = find_personal_data(docs)
+    found = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.spans} for r in spans.collect()}
+    assert {CARD, other} <= found[0]
+    assert found[1] == {phone, "4111111111111111", IP} and found[2] == {"4111111111111111", IP}
+    assert CARD in found[4] and 3 not in found
+    assert redact(docs, spans).where("text rlike '1111|0000'").count() == 0
+
+
 def test_secrets(docs, texts, no_docs):
     found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in find_secrets(docs).collect()}
     last = found.pop(max(texts))
