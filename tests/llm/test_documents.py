@@ -167,6 +167,12 @@ def test_numbers_that_run_into_each_other(spark):
     assert redact(docs, spans).where("text rlike '1111|0000'").count() == 0
 
 
+def test_cards_written_digit_by_digit(spark):
+    # A made-up text around the usual test number of no account.
+    docs = spark.createDataFrame([(1, "to 4 1 1 1-1 1 1 1-1 1 1 1-1 1 1 1.")], "doc_id long, text string")
+    assert [[tuple(s) for s in r.spans] for r in find_personal_data(docs).collect()] == [[("card", 3, 34)]]
+
+
 def test_secrets(docs, texts, no_docs):
     found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in find_secrets(docs).collect()}
     last = found.pop(max(texts))
