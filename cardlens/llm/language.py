@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm.sampling import held_out, learning_sample
@@ -23,6 +23,11 @@ _LETTER = re.compile(r"[^\W\d_]")
 _PLAIN = np.array([i if i >= 128 or chr(i).isalpha() else 32 for i in range(256)], np.uint32)
 
 
+def has_letter(text: Column) -> Column:
+    """True for texts in which ``_LETTER`` occurs, null for null."""
+    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+
+
 def presence(text: str) -> np.ndarray:
     """Which hashed n-grams of the lower-cased text occur; all but letters count as spaces."""
     b = _PLAIN[np.frombuffer(f" {text.lower()} ".encode("utf-8", "surrogatepass"), np.uint8)]

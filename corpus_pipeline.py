@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.decontamination import contaminated, contamination
 from cardlens.llm.joins import if_small
-from cardlens.llm.language import UNDETERMINED, learn_languages, predict_languages
+from cardlens.llm.language import has_letter, learn_languages, predict_languages
 from cardlens.llm.near_duplicates import near_duplicates
 from cardlens.llm.personal_data import find_personal_data, redact
 from cardlens.llm.pieces import encode_and_decode, piece_model
@@ -22,7 +22,7 @@ from cardlens.sources import read_table
 def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents whose text is in no language: null texts and those without a letter."""
     found = predict_languages(docs, learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    return found.where(has_letter(F.col("text"))).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

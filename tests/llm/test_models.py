@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_languages
 from cardlens.llm.language import UNDETERMINED, learn_languages, predict_languages
 from cardlens.llm.neighbours import nearest_neighbours
 from cardlens.llm.sampling import held_out
@@ -33,6 +34,11 @@ def test_languages(docs):
     assert {r.lang_pred for r in predict_languages(docs, learn_languages(nothing)).collect()} == {UNDETERMINED}
 
 
+def test_texts_stay_when_no_language_is_known(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in keep_languages(spark, unlabelled, "").collect()} == set(range(400))
+
+
 def test_toxicity_learns_pairs(docs):
     labels = docs.select("doc_id", F.coalesce(F.col("text").endswith("they vile"), F.lit(False)).cast("int").alias("toxic"))
     model = learn_toxicity(docs, labels.union(labels.limit(1).selectExpr("-1L", "1")))
