@@ -39,6 +39,12 @@ def test_texts_stay_when_no_language_is_known(spark, docs):
     assert {r.doc_id for r in keep_languages(spark, unlabelled, "").collect()} == set(range(400))
 
 
+def test_missing_languages_are_filled_in(spark, docs):
+    some = docs.withColumn("lang", F.when(F.col("doc_id") % 3 > 0, F.col("lang")))
+    kept = {r.doc_id: r.lang for r in keep_languages(spark, some, "").collect()}
+    assert kept == {r.doc_id: r.lang for r in docs.where("doc_id < 400").collect()}
+
+
 def test_toxicity_learns_pairs(docs):
     labels = docs.select("doc_id", F.coalesce(F.col("text").endswith("they vile"), F.lit(False)).cast("int").alias("toxic"))
     model = learn_toxicity(docs, labels.union(labels.limit(1).selectExpr("-1L", "1")))
