@@ -140,14 +140,16 @@ def _stray_links(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ``split`` has ``rep, main, component``.  Strays and texts of one main component
     are dealt into blocks of about BLOCK, every block of strays meets every block of
-    texts, and only links leave a task.
+    texts, and only links leave a task.  Small pairs of blocks share a group; the number
+    of groups follows the rows to compare, so that a group holds about BLOCK of them
+    besides a whole pair of blocks, whatever the input's size.
     """
     strayed = F.col("component") != F.col("main")
-    blocks = split.groupBy("main").agg(
-        F.ceil(F.count_if(strayed) / BLOCK).cast("int").alias("s"), F.ceil(F.count("*") / BLOCK).cast("int").alias("t")
-    )
-    placed = split.join(blocks, "main").join(sets, "rep")
-    groups = 4 * int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = split.groupBy("main").agg(F.count_if(strayed).alias("n_strays"), F.count("*").alias("n"))
+    blocks = sizes.select("main", "n_strays", "n", *[F.ceil(F.col(c) / BLOCK).cast("int").alias(k) for k, c in (("s", "n_strays"), ("t", "n"))])
+    n_rows = blocks.agg(F.sum(F.col("n_strays") * F.col("t") + F.col("n") * F.col("s"))).first()[0] or 0
+    placed = split.join(blocks.drop("n_strays", "n"), "main").join(sets, "rep")
+    groups = max(4 * int(split.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // BLOCK))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("rep"), F.col(own)).cast("int").alias(own)

@@ -3,10 +3,12 @@
 import random
 import re
 
+import pandas as pd
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
-from cardlens.llm import repeats
+from cardlens.llm import near_duplicates as near, repeats
 from cardlens.llm.decontamination import contamination
 from cardlens.llm.near_duplicates import near_duplicates
 from cardlens.llm.packing import best_fit_decreasing, pack_documents
@@ -79,6 +81,16 @@ def test_near_duplicates(docs, texts, no_docs, n_words, percent):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_groups_of_blocks_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 10)
+    monkeypatch.setattr(near, "_similar", lambda percent: lambda a, b: pd.DataFrame({"a": [len(a)], "b": [len(b)]}))
+    # Made-up buckets of ten texts, half of them strays.
+    split = spark.range(10_000).selectExpr("id as rep", "id div 10 as main", "id div 10 + id % 2 as component")
+    sets = split.selectExpr("rep", "array(rep) as shingles")
+    seen = near._stray_links(split, sets, 80).agg(F.sum("a"), F.sum("b"), F.max("b")).first()
+    assert seen[:2] == (5000, 10_000) and seen[2] <= 100
+
+
 @pytest.mark.parametrize("hot", [repeats.HOT, 3])
 def test_without_repeats(docs, texts, no_docs, monkeypatch, hot):
     monkeypatch.setattr(repeats, "HOT", hot)
