@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.llm.pieces import ChunkEncoder, piece_model
+from cardlens.session import workspace
 from cardlens.sources import read_table
 
 #: Tokens that a task gathers before it packs them; bounds its memory.
@@ -125,5 +126,7 @@ def write_packed(packed: DataFrame, folder: str) -> None:
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents as packed rows of 2,048 tokens."""
-    return pack_documents(read_table(spark, tables, "documents"), piece_model())
+    """All documents as packed rows of 2,048 tokens, stored in a new shared folder and read from there."""
+    folder = workspace(spark, "packed")
+    write_packed(pack_documents(read_table(spark, tables, "documents"), piece_model()), folder)
+    return spark.read.schema(SCHEMA).parquet(folder)

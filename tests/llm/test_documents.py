@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardlens.llm import near_duplicates as near, repeats
 from cardlens.llm.decontamination import contamination
 from cardlens.llm.near_duplicates import near_duplicates
-from cardlens.llm.packing import best_fit_decreasing, pack_documents
+from cardlens.llm.packing import best_fit_decreasing, pack_documents, packed_sequences
 from cardlens.llm.personal_data import find_personal_data, redact
 from cardlens.llm.pieces import encode_and_decode, piece_model
 from cardlens.llm.secrets import find_secrets, required_trigrams
@@ -128,6 +128,15 @@ def test_packing_loses_no_token(docs, texts, no_docs):
     assert pack_documents(no_docs, piece_model()).count() == 0
 
 
+def test_packed_rows_are_stored(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    stored = packed_sequences(spark, str(tmp_path))
+    assert stored.inputFiles() and all("/cardlens/packed-" in f for f in stored.inputFiles())
+    packed = pack_documents(docs, piece_model())
+    assert stored.dtypes == packed.dtypes
+    assert stored.selectExpr("sum(n_tokens)").first() == packed.selectExpr("sum(n_tokens)").first()
+
+
 def test_best_fit_decreasing_takes_the_fullest_row_with_room():
     assert best_fit_decreasing([5, 7, 3, 2, 10, 3], 10) == [[4], [1, 2], [0, 5, 3]]
     assert best_fit_decreasing([], 4) == []
