@@ -13,19 +13,23 @@ def full_path(spark: SparkSession, folder: str) -> str:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
-def write_text(folder: str, name: str, text: str) -> None:
-    """Write ``text`` as ``<folder>/<name>`` (UTF-8), creating the folder if needed.
+def file_system(path: str):
+    """The file system of ``path`` and the path on it, for use inside tasks, which have no Spark session.
 
-    Runs inside tasks, which have no Spark session: give a folder from ``full_path``.
+    Give a path that starts from ``full_path``.
     """
     import pyarrow.fs as pafs
 
-    parsed = urlparse(folder)
+    parsed = urlparse(path)
     if parsed.scheme in ("", "file"):
-        fs, path = pafs.LocalFileSystem(), parsed.path
-    else:
-        # Spark calls the same store s3a that others call s3.
-        fs, path = pafs.FileSystem.from_uri(parsed._replace(scheme={"s3a": "s3"}.get(parsed.scheme, parsed.scheme)).geturl())
+        return pafs.LocalFileSystem(), parsed.path
+    # Spark calls the same store s3a that others call s3.
+    return pafs.FileSystem.from_uri(parsed._replace(scheme={"s3a": "s3"}.get(parsed.scheme, parsed.scheme)).geturl())
+
+
+def write_text(folder: str, name: str, text: str) -> None:
+    """Write ``text`` as ``<folder>/<name>`` (UTF-8), creating the folder if needed; runs inside tasks."""
+    fs, path = file_system(folder)
     fs.create_dir(path, recursive=True)
     with fs.open_output_stream(f"{path.rstrip('/')}/{name}") as out:
         out.write(text.encode("utf-8"))
