@@ -171,6 +171,20 @@ def application_performance(
     )
 
 
+def application_performance_from_totals(apps: DataFrame, accounts: DataFrame, totals: DataFrame) -> DataFrame:
+    """``application_performance`` from stored totals per account instead of all transactions, payments and snapshots.
+
+    ``totals`` has for each account the counts ``<txn|pmt>_ids`` and ``_amounts``, the sums ``_cents`` and its delinquency ``snapshots``.
+    """
+
+    def money(prefix: str) -> DataFrame:
+        names = {f"{prefix}_ids": "n_ids", f"{prefix}_cents": "total_cents", f"{prefix}_amounts": "n_amounts"}
+        return money_summary(accounts, totals.select("account_id", *[F.col(c).alias(n) for c, n in names.items()]), prefix)
+
+    snapshots = totals.select("account_id", F.inline("snapshots")).drop("_run_date")
+    return assemble_fact(apps, accounts, money("txn"), money("pmt"), delinquency_summary(accounts, snapshots))
+
+
 def _money_deltas(rows: DataFrame, key: list[str], id_col: str) -> DataFrame:
     """Per account and run date, the change in (id count, cents, amount count) as of that date.
 

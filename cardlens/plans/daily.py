@@ -19,12 +19,13 @@ from cardlens.operators.audit import run_ledger
 from cardlens.operators.clean import clean_feed
 from cardlens.operators.dimensions import DIMENSIONS as REF_DIMENSIONS
 from cardlens.operators.dimensions import validate_dimension, wrong_types
-from cardlens.operators.fact import application_performance, application_performance_by_load
+from cardlens.operators.fact import application_performance_by_load, application_performance_from_totals
 from cardlens.operators.lineage import stamp_feed
 from cardlens.operators.metrics import scorecard_comparison
 from cardlens.operators.quality import gate, load_rules, quality_results
 from cardlens.plans import layers
 from cardlens.plans.exports import export_dq_report, export_metrics_csv
+from cardlens.plans.totals import AccountTotals, day_figures
 from cardlens.sources.feeds import FEEDS, read_table
 
 EVENTS_SCHEMA = "batch_id string, run_date date, event string, status string, message string, event_at timestamp"
@@ -96,6 +97,17 @@ def load_dimensions(spark: SparkSession, refs: dict[str, DataFrame], folder: str
     return spark.createDataFrame([r.asDict() for r in result], "table_name string, n_rows long, passed boolean")
 
 
+def merge_totals(spark: SparkSession, wh: Warehouse, days: list[_dt.date], batch_ids: list[str]) -> AccountTotals:
+    """Bring the totals per account up to date with the clean tables of ``days``, or of all run dates if there are no totals yet."""
+    store = AccountTotals(spark, wh.path("totals"))
+    if not store.version:
+        stored = reduce(DataFrame.unionByName, [t.select("_run_date") for t in layers.read_clean(spark, wh.clean)])
+        days = sorted({r["_run_date"] for r in stored.distinct().collect()} | set(days))
+    _, accounts, transactions, payments, delinquency = layers.read_clean(spark, wh.clean, days)
+    store.merge(day_figures(transactions, payments, delinquency, accounts), days, batch_ids)
+    return store
+
+
 def run_day(
     spark: SparkSession,
     root: str,
@@ -103,7 +115,10 @@ def run_day(
     wh: Warehouse,
     on_failure: str = "continue",
 ) -> DataFrame:
-    """Run load ``batch_id`` end to end and return its run date's comparison report."""
+    """Run load ``batch_id`` end to end and return its run date's comparison report.
+
+    Of the stored layers, it reads the load's run date and the totals per account only.
+    """
     manifest = read_table(spark, root, "drop_files").where(F.col("batch_id") == batch_id)
     first = manifest.select("drop_date").first()
     if first is None:
@@ -126,20 +141,16 @@ def run_day(
         stats.withColumn("created_at", F.current_timestamp()).write.mode("append").parquet(wh.path("audit/load_stats"))
         layers.build_clean_tables(spark, wh.staging, wh.clean, [day])
         load_dimensions(spark, {d.table: read_table(spark, root, d.table) for d in REF_DIMENSIONS}, wh.reference)
-        clean = layers.read_clean(spark, wh.clean)
-        apps = clean[0].where(F.col("_run_date") == F.lit(day))
-        fact = application_performance(apps, *clean[1:])
+        apps, accounts, *_ = layers.read_clean(spark, wh.clean, [day])
+        fact = application_performance_from_totals(apps, accounts, merge_totals(spark, wh, [day], [batch_id]).read())
         layers.save_fact(fact, wh.marts, [day]).collect()
-        stored = spark.read.parquet(layers.table_path(wh.marts, layers.FACT_TABLE)).where(F.col("_run_date") == F.lit(day))
-        report = scorecard_comparison(stored)
+        report = scorecard_comparison(layers.read_days(spark, wh.marts, layers.FACT_TABLE, [day], fact.schema))
         export_metrics_csv(report, wh.reports).collect()
     except Exception as exc:
         record_events(spark, wh, [(batch_id, day)], "end", "failed", str(exc))
         raise
     record_events(spark, wh, [(batch_id, day)], "end", "success")
-    return scorecard_comparison(
-        spark.read.parquet(layers.table_path(wh.marts, layers.FACT_TABLE)).where(F.col("_run_date") == F.lit(day))
-    )
+    return report
 
 
 def loads_in_order(spark: SparkSession, root: str) -> list[tuple[str, str]]:
@@ -183,6 +194,7 @@ def run_loads(spark: SparkSession, root: str, wh: Warehouse, loads: list[tuple[s
             wh.path("audit/load_stats")
         )
         layers.build_clean_tables(spark, wh.staging, wh.clean, days)
+        merge_totals(spark, wh, days, ids)
         load_dimensions(spark, {d.table: read_table(spark, root, d.table) for d in REF_DIMENSIONS}, wh.reference)
         numbers = [(b, _dt.date.fromisoformat(d), i) for i, (b, d) in enumerate(order[: 1 + max(order.index(x) for x in loads)])]
         numbered = spark.createDataFrame(numbers, "_batch_id string, _run_date date, _load int")

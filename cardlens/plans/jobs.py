@@ -544,6 +544,23 @@ def upsert_clean_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEEDS["transactions"].clean_columns, "_run_date", "_ingested_at")
 
 
+def account_totals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Spend and payment totals per account after merging every load in delivery order.
+
+    Given the ``folder`` of an earlier call, goes on after the loads merged there.
+    """
+    from cardlens.plans.daily import loads_in_order
+    from cardlens.plans.totals import AccountTotals, merge_load
+    from cardlens.plans.totals import account_totals as _totals
+
+    t = FeedTables(spark, root)
+    store = AccountTotals(spark, folder or _warehouse(spark, "totals").root)
+    for batch_id, _ in loads_in_order(spark, root):
+        if batch_id not in store.loads:
+            merge_load(store, batch_id, {f: t.feed(f).where(F.col("batch_id") == batch_id) for f in ("transactions", "payments")})
+    return _totals(store.read())
+
+
 def save_fact(spark: SparkSession, root: str) -> DataFrame:
     """Write the fact partitioned by run date and report per run date."""
     from cardlens.plans.layers import save_fact as _save

@@ -8,10 +8,12 @@ partitions they rebuild, so other dates are never touched.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlens.operators.clean import clean_feed
 from cardlens.operators.lineage import stamp_lineage
@@ -40,6 +42,23 @@ def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def read_days(spark: SparkSession, root: str, name: str, run_dates: list, schema: StructType) -> DataFrame:
+    """The given run dates of a stored table, in the columns of ``schema``; files of other dates are neither listed nor opened."""
+    path, jvm = table_path(root, name), spark._jvm
+    parts = [jvm.org.apache.hadoop.fs.Path(partition_path(path, d)) for d in run_dates]
+    there = [p.toString() for p in parts if p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)]
+    if not there:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*there)
+
+
+def append_by_day(rows: DataFrame, path: str, within: list[str] = []) -> set[_dt.date]:
+    """Append rows to a table partitioned by the columns ``within`` and ``_run_date``; the run dates that they have."""
+    seen = Observation()
+    rows.observe(seen, F.collect_set("_run_date").alias("days")).write.mode("append").partitionBy(*within, "_run_date").parquet(path)
+    return set(seen.get["days"] or [])
+
+
 def append_staging(feed_rows: DataFrame, feed: str, manifest: DataFrame, root: str) -> DataFrame:
     """Append delivered rows to ``stg_<feed>`` with lineage, one write per header layout.
 
@@ -114,10 +133,10 @@ def build_clean_tables(spark: SparkSession, staging_root: str, clean_root: str,
     Returns rows per (table_name, _run_date) of the rebuilt partitions.
     """
     for feed, spec in FEEDS.items():
-        staged = read_staged(spark, staging_root, feed)
-        if run_dates is not None:
-            days = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in run_dates]
-            staged = staged.where(F.col("_run_date").isin(days))
+        if run_dates is None:
+            staged = read_staged(spark, staging_root, feed)
+        else:
+            staged = read_days(spark, staging_root, spec.staging_table, run_dates, staged_schema(feed))
         overwrite_partitions(clean_feed(staged, feed), table_path(clean_root, spec.clean_table), run_dates)
     return clean_counts(spark, clean_root, run_dates)
 
@@ -128,39 +147,34 @@ def read_staged(spark: SparkSession, staging_root: str, feed: str) -> DataFrame:
     return _empty_staged(spark, feed) if staged is None else staged
 
 
+def staged_schema(feed: str) -> StructType:
+    """The columns of a feed's staged rows that the clean layer needs."""
+    lineage = "_run_date date, _source_file string, _ingested_at timestamp, _batch_id string"
+    return StructType.fromDDL(", ".join([*(f"{c} string" for c in FEEDS[feed].raw_columns), lineage]))
+
+
 def _empty_staged(spark: SparkSession, feed: str) -> DataFrame:
-    spec = FEEDS[feed]
-    cols = ", ".join(f"{c} string" for c in spec.raw_columns)
-    return spark.createDataFrame(
-        [], f"{cols}, _run_date date, _source_file string, _ingested_at timestamp, _batch_id string"
-    )
+    return spark.createDataFrame([], staged_schema(feed))
 
 
 def clean_counts(spark: SparkSession, clean_root: str, run_dates: list | None = None) -> DataFrame:
     """Rows per (table_name, _run_date) of the stored clean tables."""
-    parts = []
-    for spec in FEEDS.values():
-        t = read_layer(spark, clean_root, spec.clean_table)
-        if t is None:
-            continue
-        parts.append(
-            t.groupBy("_run_date").agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(spec.clean_table).alias("table_name"), "_run_date", F.col("n_rows").cast("bigint")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if run_dates is not None:
-        days = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in run_dates]
-        out = out.where(F.col("_run_date").isin(days))
-    return out
-
-
-def read_clean(spark: SparkSession, clean_root: str) -> tuple[DataFrame, ...]:
-    """The five stored clean tables in feed order."""
+    return reduce(
+        DataFrame.unionByName,
+        [
+            t.groupBy("_run_date").agg(F.count("*").alias("n_rows")).select(F.lit(spec.clean_table).alias("table_name"), "_run_date", "n_rows")
+            for spec, t in zip(FEEDS.values(), read_clean(spark, clean_root, run_dates))
+        ],
+    )
+
+
+def read_clean(spark: SparkSession, clean_root: str, run_dates: list | None = None) -> tuple[DataFrame, ...]:
+    """The five stored clean tables in feed order, of all run dates or only the given ones."""
     out = []
     for feed, spec in FEEDS.items():
+        if run_dates is not None:
+            out.append(read_days(spark, clean_root, spec.clean_table, run_dates, clean_feed(_empty_staged(spark, feed), feed).schema))
+            continue
         t = read_layer(spark, clean_root, spec.clean_table)
         if t is None:
             t = clean_feed(_empty_staged(spark, feed), feed)
@@ -194,11 +208,8 @@ def save_fact(fact: DataFrame, root: str, run_dates: list | None = None) -> Data
     except Exception as e:
         failed = {"run_date": None, "status": "error", "message": str(e), "record_count": 0, "column_names": fact.columns}
         raise FactNotSaved(failed) from e
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(path) if run_dates is None else read_days(spark, root, FACT_TABLE, run_dates, fact.schema)
     counts = stored.groupBy("_run_date").agg(F.count(F.lit(1)).alias("record_count"))
-    if run_dates is not None:
-        days = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in run_dates]
-        counts = counts.where(F.col("_run_date").isin(days))
     return counts.select(
         F.col("_run_date").alias("run_date"),
         F.lit("success").alias("status"),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.clean import clean_feed
 from cardlens.operators.lineage import stamp_feed
-from cardlens.plans.layers import overwrite_partitions, table_exists
+from cardlens.plans.layers import append_by_day, overwrite_partitions
 
 
 def deliveries_path(path: str) -> str:
@@ -24,15 +24,6 @@ def upsert_load(spark: SparkSession, load_rows: DataFrame, feed: str, path: str)
     Merging a load twice, or loads in another order, gives the same table, because
     delivered rows keep everything that the latest-wins choice compares.
     """
-    touched = Observation()
-    new = stamp_feed(load_rows, feed).observe(touched, F.collect_set("_run_date").alias("days"))
-    new.write.mode("append").partitionBy("_run_date").parquet(deliveries_path(path))
-    if days := touched.get["days"]:
+    if days := list(append_by_day(stamp_feed(load_rows, feed), deliveries_path(path))):
         delivered = spark.read.parquet(deliveries_path(path)).where(F.col("_run_date").isin(days))
         overwrite_partitions(clean_feed(delivered, feed), path, days)
-
-
-def deliveries(spark: SparkSession, path: str) -> DataFrame | None:
-    """All rows ever merged into the clean table at ``path``; None before the first load."""
-    stored = deliveries_path(path)
-    return spark.read.parquet(stored) if table_exists(spark, stored) else None

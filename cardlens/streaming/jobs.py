@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators.fact import application_performance
+from cardlens.operators.fact import application_performance_from_totals
 from cardlens.operators.lineage import stamp_feed
 from cardlens.operators.metrics import scorecard_comparison
 from cardlens.plans import layers
-from cardlens.plans.upsert import deliveries, upsert_load
+from cardlens.plans.daily import Warehouse, merge_totals
+from cardlens.plans.upsert import deliveries_path, upsert_load
 from cardlens.sources.feeds import FEEDS
 
 
@@ -66,22 +67,18 @@ def stream_clean_upsert(
     q.awaitTermination()
 
 
-def _affected_run_dates(spark: SparkSession, clean_root: str, own: list) -> list:
+def _affected_run_dates(spark: SparkSession, clean_root: str, own: list, totals: DataFrame) -> list:
     """Run dates whose fact can change with loads of the run dates ``own``: those, and all that share an account with them.
 
-    Accounts are looked up among all rows ever delivered.  So a row that moved to another
+    Accounts are looked up among all rows ever delivered for ``own``.  So a row that moved to another
     account still leads to its former one, also when a stopped batch is merged again.
     """
-    touched = []
-    for feed in ("accounts", "transactions", "payments", "delinquency"):
-        rows = deliveries(spark, f"{clean_root}/{FEEDS[feed].clean_table}")
-        if rows is not None:
-            touched.append(rows.where(F.col("_run_date").isin(own)).select("account_id"))
-    accounts = layers.read_layer(spark, clean_root, "clean_accounts")
-    if accounts is None or not touched:
-        return own
-    shared = accounts.join(reduce(DataFrame.unionByName, touched).distinct(), "account_id", "left_semi")
-    return sorted({r["_run_date"] for r in shared.select("_run_date").distinct().collect()}.union(own))
+    touched = [
+        layers.read_days(spark, clean_root, deliveries_path(FEEDS[f].clean_table), own, layers.staged_schema(f)).select("account_id")
+        for f in ("accounts", "transactions", "payments", "delinquency")
+    ]
+    shared = totals.join(reduce(DataFrame.unionByName, touched).distinct(), "account_id", "left_semi")
+    return sorted({r["d"] for r in shared.select(F.explode("opened").alias("d")).distinct().collect()}.union(own))
 
 
 def stream_scorecard_comparison(
@@ -101,15 +98,17 @@ def stream_scorecard_comparison(
     def apply(batch: DataFrame, _epoch: int) -> None:
         # Merging is free of order, so the loads of one micro-batch are merged together.
         batch = batch.persist()
-        own = [r["d"] for r in batch.select(F.to_date("drop_date").alias("d")).distinct().collect()]
+        brought = batch.select("batch_id", F.to_date("drop_date").alias("d")).distinct().collect()
+        own, loads = sorted({r["d"] for r in brought}), sorted({r["batch_id"] for r in brought})
         for feed, spec in FEEDS.items():
             rows = batch.where(F.col("_feed") == feed).select(*spec.raw_columns, "drop_date", "file_name", "batch_id", "delivered_at")
             upsert_load(spark, rows, feed, f"{clean_root}/{spec.clean_table}")
         batch.unpersist()
-        days = _affected_run_dates(spark, clean_root, own)
-        apps, accounts, *history = layers.read_clean(spark, clean_root)
+        totals = merge_totals(spark, Warehouse(warehouse), own, loads).read()
+        days = _affected_run_dates(spark, clean_root, own, totals)
+        apps, accounts, *_ = layers.read_clean(spark, clean_root, days)
+        layers.overwrite_partitions(application_performance_from_totals(apps, accounts, totals), fact_path, days)
         current = F.col("_run_date").isin(days)
-        layers.overwrite_partitions(application_performance(apps.where(current), accounts.where(current), *history), fact_path, days)
         report = scorecard_comparison(spark.read.parquet(fact_path).where(current)).withColumn("_run_date", F.col("run_date"))
         layers.overwrite_partitions(report, report_path, days)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlens.operators.clean import clean_from_feed
+from cardlens.operators.fact import application_performance
 from cardlens.operators.metrics import scorecard_comparison
 from cardlens.plans import daily, exports, jobs, layers, upsert
 from cardlens.plans.tables import FeedTables
@@ -62,11 +63,11 @@ def test_streamed_report_stopped_after_the_merge_is_complete(spark, data_dir, tm
         run = lambda: streams.stream_scorecard_comparison(spark, landing, str(tmp_path / "wh"), str(tmp_path / "progress"), shaped.schema)
         if i:
             with monkeypatch.context() as m, pytest.raises(Exception, match="no space left"):
-                m.setattr(streams, "application_performance", broken)
+                m.setattr(streams, "application_performance_from_totals", broken)
                 run()
         run()
     clean = [clean_from_feed(read_feed(spark, root, f).where(F.col("batch_id").isin(order)), f) for f in FEEDS]
-    expected = scorecard_comparison(streams.application_performance(*clean))
+    expected = scorecard_comparison(application_performance(*clean))
     assert rows(streams.read_report(spark, str(tmp_path / "wh"))) == rows(expected)
 
 
