@@ -16,13 +16,18 @@ def _difference(a: str, b: str) -> Column:
     return (F.col(a).cast(_EXACT) - F.col(b).cast(_EXACT)).cast("double")
 
 
+def score_band(width: int = 50) -> Column:
+    """The greatest multiple of ``width`` that isn't above the bureau score."""
+    return F.col("bureau_score") - F.pmod("bureau_score", F.lit(width).cast("bigint"))
+
+
 def score_band_comparison(fact: DataFrame, width: int = 50) -> DataFrame:
     """Approval, activation and default rates per run date, version and bureau-score band.
 
     A band is named by its lower end, the greatest multiple of ``width`` that isn't
     above the score.  Missing scores form a band of their own.
     """
-    band = F.col("bureau_score") - F.pmod("bureau_score", F.lit(width).cast("bigint"))
+    band = score_band(width)
     keys = ["run_date", "scorecard_version", "score_band"]
     return (
         fact.groupBy(F.col("_run_date").alias("run_date"), "scorecard_version", band.alias("score_band"))
@@ -149,16 +154,15 @@ def score_discrimination(rows: DataFrame) -> DataFrame:
     )
 
 
-def scorecard_significance(rows: DataFrame) -> DataFrame:
-    """Whether pilot and existing scorecard differ by more than chance, overall and per report group.
+#: Each measured rate with the columns of ``outcome_counts`` that it divides: hits by rows.
+MEASURES = {"approval": ("approved", "n"), "activation": ("active", "approved"), "default": ("defaulted", "n")}
 
-    ``rows`` is the fact with one row per application.  Each measure's two rates are
-    compared by a z test with pooled variance; from 1.96 on, the difference is significant.
-    """
-    group = ["product", "channel", "segment"]
+
+def outcome_counts(rows: DataFrame, group: list[Column | str]) -> DataFrame:
+    """Applications of the two scorecards per version and ``group``: all, approved, approved with an account, and in default."""
     approved = F.coalesce(F.col("decision") == "approved", F.lit(False))
     active = F.coalesce(F.col("activated_flag") == 1, F.lit(False))
-    counts = (
+    return (
         rows.where(F.col("scorecard_version").isin(VERSIONS))
         .groupBy("scorecard_version", *group)
         .agg(
@@ -168,13 +172,23 @@ def scorecard_significance(rows: DataFrame) -> DataFrame:
             F.count_if(F.col("default_flag") == 1).alias("defaulted"),
         )
     )
+
+
+def scorecard_significance(rows: DataFrame) -> DataFrame:
+    """Whether pilot and existing scorecard differ by more than chance, overall and per report group.
+
+    ``rows`` is the fact with one row per application.  Each measure's two rates are
+    compared by a z test with pooled variance; from 1.96 on, the difference is significant.
+    """
+    group = ["product", "channel", "segment"]
+    counts = outcome_counts(rows, group)
     levels = [
         F.struct(F.lit(False).alias("is_total"), *group),
         F.struct(F.lit(True).alias("is_total"), *[F.lit(None).cast("string").alias(c) for c in group]),
     ]
     measures = [
         F.struct(F.lit(name).alias("measure"), F.col(of).alias("n"), F.col(hits).alias("k"))
-        for name, of, hits in (("approval", "n", "approved"), ("activation", "approved", "active"), ("default", "n", "defaulted"))
+        for name, (hits, of) in MEASURES.items()
     ]
     sides = counts.select("scorecard_version", F.explode(F.array(*measures)).alias("m"), F.array(*levels).alias("levels")).select(
         "scorecard_version", "m.*", F.explode("levels").alias("level")

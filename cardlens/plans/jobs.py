@@ -17,6 +17,7 @@ from cardlens.functions.text import lenient_real
 from cardlens.operators import fact as fact_ops
 from cardlens.operators import metrics as metric_ops
 from cardlens.operators import scorecard_analysis as analysis
+from cardlens.operators import scorecard_inference as inference
 from cardlens.operators.clean import filter_run_date as _filter_run_date
 from cardlens.operators.dedup import dedup_latest as _dedup_latest
 from cardlens.operators.lineage import stamp_feed
@@ -255,6 +256,51 @@ def scorecard_significance(spark: SparkSession, root: str) -> DataFrame:
     return analysis.scorecard_significance(application_performance_one_row(spark, root))
 
 
+def scorecard_like_for_like(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecards' rates as if both had received the same mix of applicants."""
+    return inference.scorecard_like_for_like(application_performance_one_row(spark, root))
+
+
+def spend_payment_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Confidence intervals of mean spend and payments per scorecard."""
+    return inference.spend_payment_intervals(application_performance_one_row(spark, root))
+
+
+def kpi_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """The run date on which each scorecard's approval, activation or default rate changed."""
+    return inference.kpi_change_points(application_performance_one_row(spark, root))
+
+
+def default_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How soon after activation accounts default under each scorecard."""
+    return inference.default_survival(application_performance_one_row(spark, root), FeedTables(spark, root).delinquency)
+
+
+def scorecard_swap_set(spark: SparkSession, root: str) -> DataFrame:
+    """Applications that only one scorecard's threshold would accept, and how they performed."""
+    scorecards = FeedTables(spark, root).table("ref_scorecards")
+    return inference.scorecard_swap_set(application_performance_one_row(spark, root), scorecards)
+
+
+def payment_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Payments matched to each account's oldest unpaid purchases."""
+    from cardlens.operators.allocation import payment_allocation as _allocate
+
+    t = FeedTables(spark, root)
+    return _allocate(t.transactions, t.payments)
+
+
+def active_account_overlap(spark: SparkSession, root: str, pairs=None) -> DataFrame:
+    """Accounts active in either and both of two periods (default: every two weeks), from summaries stored per day."""
+    from cardlens.operators import activity
+
+    path = _warehouse(spark, "activity").path("daily_activity")
+    activity.daily_activity(FeedTables(spark, root).transactions).write.parquet(path)
+    days = spark.read.parquet(path)
+    found = activity.active_account_overlap(days, activity.pairs_of_weeks(days) if pairs is None else pairs)
+    return found.withColumnsRenamed({"first_start": "first_week", "second_start": "second_week"})
+
+
 def report_revisions(spark: SparkSession, root: str) -> DataFrame:
     """KPIs that later deliveries changed since each run date's first report."""
     from cardlens.plans.daily import first_reports
