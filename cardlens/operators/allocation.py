@@ -40,7 +40,7 @@ def payment_allocation(transactions: DataFrame, payments: DataFrame) -> DataFram
     def row(purchase: Column, payment: Column, money: Column, days: Column) -> list[Column]:
         return ["account_id", purchase.alias("transaction_id"), payment.alias("payment_id"), cents_to_double(money).alias("applied_amount"), days.cast("bigint").alias("days_to_pay")]
 
-    matched = met.where(shared > 0).select(*row(F.col("p.id"), F.col("q.id"), shared, F.datediff("q.date", "p.date")))
+    matched = met.where(F.col("p").isNotNull() & F.col("q").isNotNull() & (shared > 0)).select(*row(F.col("p.id"), F.col("q.id"), shared, F.datediff("q.date", "p.date")))
     # What lies beyond the other side's end has no partner.
     totals = spans.groupBy("account_id").agg(*[F.coalesce(F.max(F.when(F.col("kind") == k, F.col("end"))), F.lit(0)).alias(f"all_{k}") for k in (0, 1)])
     other = F.when(F.col("kind") == 0, F.col("all_1")).otherwise(F.col("all_0"))

@@ -266,8 +266,17 @@ def configured_metrics(fact: DataFrame, metrics: list[Metric] | None = None) ->
         missing = [c for c in m.columns if c not in have]
         if missing:
             raise MetricColumnError(f"metric {m.name!r} reads columns the fact lacks: {missing}")
-    aggs = [F.expr(m.expression).alias(m.name) for m in metrics]
-    out = fact.groupBy(F.col("_run_date").alias("run_date"), *DIMENSIONS).agg(*aggs)
+    groups = fact.groupBy(F.col("_run_date").alias("run_date"), *DIMENSIONS)
+    aggs = {m.name: F.expr(m.expression).alias(m.name) for m in metrics}
+    try:
+        out = groups.agg(*aggs.values())
+    except AnalysisException:
+        for name, agg in aggs.items():  # find the one to blame
+            try:
+                groups.agg(agg)
+            except AnalysisException as e:
+                raise MetricColumnError(f"metric {name!r} can't be computed: {e}") from e
+        raise
     if any(m.name == "total_applications" for m in metrics):
         out = out.withColumn("total_applications", F.col("total_applications").cast("bigint"))
     return out

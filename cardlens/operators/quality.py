@@ -18,6 +18,7 @@ Every check yields ``(table, check, severity, passed, n_affected, details)``;
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,13 +35,10 @@ from cardlens.functions.text import (
 )
 from cardlens.sources.feeds import FEED_ORDER
 
-RESULT_COLUMNS = ["batch_id", "drop_date", "table", "check", "severity", "passed", "n_affected", "details"]
-VALUE_RULES = ["enum", "range", "non_negative", "date", "dup_id"]
-# position of each kind of check within a feed's block of results
-_KIND_ORDER = {
-    "file_exists": 0, "table_in_schema": 1, "required": 2, "extra": 3,
-    "enum": 4, "range": 5, "non_negative": 6, "date": 7, "dup_id": 8,
-}
+#: The kinds of checks in the order in which a feed's results come.
+KINDS = ("file_exists", "table_in_schema", "required", "extra", "enum", "range", "non_negative", "date", "dup_id")
+VALUE_RULES = KINDS[4:]
+_CHECK = "struct<kind: int, rule: int, check: string, n: bigint, details: string>"
 
 
 @dataclass(frozen=True)
@@ -130,77 +128,6 @@ def present_files(drop_files: DataFrame) -> DataFrame:
     )
 
 
-def loads(drop_files: DataFrame) -> DataFrame:
-    """One row per load with its drop date."""
-    return drop_files.groupBy("batch_id").agg(F.min("drop_date").alias("drop_date"))
-
-
-def _result(table: Column, check: Column, severity: str, passed: Column, n: Column, details: Column, kind: int, idx: Column | int = 0) -> list[Column]:
-    return [
-        F.col("batch_id"),
-        F.col("drop_date"),
-        table.alias("table"),
-        check.alias("check"),
-        F.lit(severity).alias("severity"),
-        passed.alias("passed"),
-        n.cast("bigint").alias("n_affected"),
-        details.alias("details"),
-        F.lit(kind).alias("_kind"),
-        (idx if isinstance(idx, Column) else F.lit(idx)).alias("_rule"),
-    ]
-
-
-def _feed_index(c: Column) -> Column:
-    return F.array_position(F.array(*[F.lit(f) for f in FEED_ORDER]), c)
-
-
-def file_exists_checks(drop_files: DataFrame, feeds: list[str] | None = None) -> DataFrame:
-    """One failed ``file_exists`` row per load and feed whose file is missing or empty."""
-    feeds = feeds or FEED_ORDER
-    expected = loads(drop_files).select(
-        "batch_id", "drop_date", F.explode(F.array(*[F.lit(f) for f in feeds])).alias("feed")
-    )
-    missing = expected.join(present_files(drop_files).select("batch_id", "feed"), ["batch_id", "feed"], "left_anti")
-    return missing.select(
-        *_result(
-            F.col("feed"),
-            F.lit("file_exists"),
-            "ERROR",
-            F.lit(False),
-            F.lit(1),
-            F.concat(F.lit("Missing file: "), F.col("drop_date"), F.lit("/"), F.col("feed"), F.lit(".csv")),
-            _KIND_ORDER["file_exists"],
-        )
-    )
-
-
-def table_in_schema_checks(drop_files: DataFrame, rules: list[Rule], feeds: list[str] | None = None) -> DataFrame:
-    """One failed ``table_in_schema`` row per load and expected feed without any rule."""
-    feeds = feeds or FEED_ORDER
-    described = {r.feed for r in rules}
-    lacking = [f for f in feeds if f not in described]
-    base = loads(drop_files)
-    if not lacking:
-        return base.where(F.lit(False)).select(*_result(F.lit(""), F.lit(""), "ERROR", F.lit(False), F.lit(0), F.lit(""), 1))
-    rows = base.select("batch_id", "drop_date", F.explode(F.array(*[F.lit(f) for f in lacking])).alias("feed"))
-    return rows.select(
-        *_result(
-            F.col("feed"),
-            F.lit("table_in_schema"),
-            "ERROR",
-            F.lit(False),
-            F.lit(1),
-            F.concat(F.lit("Table "), F.col("feed"), F.lit(" missing from schema")),
-            _KIND_ORDER["table_in_schema"],
-        )
-    )
-
-
-def _quoted_list(arr: Column) -> Column:
-    inner = F.array_join(F.transform(arr, lambda x: F.concat(F.lit("'"), x, F.lit("'"))), ", ")
-    return F.concat(F.lit("["), inner, F.lit("]"))
-
-
 def required_columns(rules: list[Rule]) -> dict[str, list[str]]:
     """The columns that each feed's files must have, in rule order."""
     req: dict[str, list[str]] = {}
@@ -210,169 +137,106 @@ def required_columns(rules: list[Rule]) -> dict[str, list[str]]:
     return req
 
 
-def _feed_required(rules: list[Rule]) -> Column:
-    """The required column list of the row's feed, as an array column."""
-    req = required_columns(rules)
-    expr = F.array().cast("array<string>")
-    for feed, cols in req.items():
-        expr = F.when(F.col("feed") == feed, F.array(*[F.lit(c) for c in cols])).otherwise(expr)
-    return expr
-
-
-def _described(rules: list[Rule]) -> Column:
-    feeds = sorted({r.feed for r in rules})
-    return F.col("feed").isin(feeds) if feeds else F.lit(False)
-
-
-def required_columns_checks(drop_files: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per delivered file of a described feed: required columns its header lacks (rule order)."""
-    files = present_files(drop_files).where(_described(rules))
-    missing = F.filter(_feed_required(rules), lambda x: ~F.array_contains(F.col("header"), x))
-    return files.withColumn("_missing", missing).select(
-        *_result(
-            F.col("feed"),
-            F.lit("required_columns_missing"),
-            "ERROR",
-            F.size("_missing") == 0,
-            F.size("_missing"),
-            _quoted_list(F.col("_missing")),
-            _KIND_ORDER["required"],
-        )
-    )
+def _texts(values: list[str]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
 
 
-def extra_columns_checks(drop_files: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per delivered file: header columns no rule requires (header order); INFO, only when any."""
-    files = present_files(drop_files).where(_described(rules))
-    extra = F.filter(F.col("header"), lambda x: ~F.array_contains(_feed_required(rules), x))
-    return (
-        files.withColumn("_extra", extra)
-        .where(F.size("_extra") > 0)
-        .select(
-            *_result(
-                F.col("feed"),
-                F.lit("extra_columns_present"),
-                "INFO",
-                F.lit(True),
-                F.size("_extra"),
-                _quoted_list(F.col("_extra")),
-                _KIND_ORDER["extra"],
-            )
-        )
+def _check(kind: str, check: str, n: Column, details: Column, rule: Rule | None = None) -> Column:
+    """A check of one file; ``n`` is null until a rule's rows are counted."""
+    index = F.lit(rule.index if rule else None).cast("int")
+    return F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"), index.alias("rule"), F.lit(check).alias("check"), n.cast("bigint").alias("n"), details.alias("details")
     )
 
 
-def _value_rules(rules: list[Rule], feed: str, kinds: list[str]) -> list[Rule]:
-    return [r for r in rules if r.feed == feed and r.rule in kinds]
-
-
-def _rule_rows(files: DataFrame, counts: DataFrame, rules: list[Rule], count_col) -> DataFrame:
-    """Expand each delivered file into one result row per rule whose column is in its header."""
-    joined = files.join(counts, "batch_id", "left")
-    items = F.array(
-        *[
-            F.struct(
-                F.lit(r.column).alias("col"),
-                F.lit(check_name(r)).alias("check"),
-                F.lit(check_details(r)).alias("details"),
-                F.coalesce(F.col(count_col(i)), F.lit(0)).cast("bigint").alias("n"),
-                F.lit(_KIND_ORDER[r.rule]).alias("kind"),
-                F.lit(r.index).alias("idx"),
-            )
-            for i, r in enumerate(rules)
-        ]
-    )
-    rows = joined.select("batch_id", "drop_date", "feed", "header", F.explode(items).alias("_r")).where(
-        F.array_contains(F.col("header"), F.col("_r.col"))
-    )
-    return rows.select(
-        *_result(
-            F.col("feed"),
-            F.col("_r.check"),
-            "ERROR",
-            F.col("_r.n") == 0,
-            F.col("_r.n"),
-            F.col("_r.details"),
-            0,
-            F.col("_r.idx"),
-        )[:8],
-        F.col("_r.kind").alias("_kind"),
-        F.col("_r.idx").alias("_rule"),
-    )
+def _names_check(kind: str, check: str, names: Column) -> Column:
+    inner = F.array_join(F.transform(names, lambda x: F.concat(F.lit("'"), x, F.lit("'"))), ", ")
+    return _check(kind, check, F.size(names), F.concat(F.lit("["), inner, F.lit("]")))
 
 
-def value_checks(feed_rows: DataFrame, feed: str, drop_files: DataFrame, rules: list[Rule]) -> DataFrame | None:
-    """Enum, range, non-negative and date rules of one feed: one fused aggregate per load."""
-    rs = _value_rules(rules, feed, ["enum", "range", "non_negative", "date"])
-    if not rs:
-        return None
-    for r in rs:
-        if r.column not in feed_rows.columns:
-            feed_rows = feed_rows.withColumn(r.column, F.lit(None).cast("string"))
-    counts = feed_rows.groupBy("batch_id").agg(
-        *[F.count_if(failing(r)).alias(f"_n{i}") for i, r in enumerate(rs)]
-    )
-    files = present_files(drop_files).where(F.col("feed") == feed)
-    return _rule_rows(files, counts, rs, lambda i: f"_n{i}")
-
-
-def duplicate_checks(feed_rows: DataFrame, feed: str, drop_files: DataFrame, rules: list[Rule]) -> DataFrame | None:
-    """Duplicate-id rules of one feed: rows whose value repeats within their file (a pair counts 2)."""
-    rs = _value_rules(rules, feed, ["dup_id"])
-    if not rs:
-        return None
-    files = present_files(drop_files).where(F.col("feed") == feed)
-    out = None
-    for r in rs:
-        col = r.column if r.column in feed_rows.columns else None
-        value = null_if_missing(col) if col else F.lit(None).cast("string")
-        counts = (
-            feed_rows.groupBy("batch_id", value.alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_c"))
-            .where(F.col("_c") > 1)
-            .groupBy("batch_id")
-            .agg(F.sum("_c").alias("_n0"))
-        )
-        part = _rule_rows(files, counts, [r], lambda i: "_n0")
-        out = part if out is None else out.unionByName(part)
-    return out
+def _file_checks(feed: str, header: Column, rules: list[Rule], kinds: set[str]) -> Column:
+    """The checks that a file of ``feed`` gets, given its header, which is null for a missing file."""
+    required = _texts(required_columns(rules).get(feed, []))
+    missing = F.filter(required, lambda x: ~F.array_contains(header, x))
+    extra = F.filter(header, lambda x: ~F.array_contains(required, x))
+    counted = sorted((r for r in rules if r.feed == feed and r.rule in kinds & set(VALUE_RULES)), key=lambda r: (KINDS.index(r.rule), r.index))
+    none = F.lit(None)
+    checks = [
+        _names_check("required", "required_columns_missing", missing) if "required" in kinds else none,
+        F.when(F.size(extra) > 0, _names_check("extra", "extra_columns_present", extra)) if "extra" in kinds else none,
+        *[F.when(F.array_contains(header, r.column), _check(r.rule, check_name(r), none, F.lit(check_details(r)), r)) for r in counted],
+    ]
+    absent = F.concat(F.lit("Missing file: "), F.col("drop_date"), F.lit(f"/{feed}.csv"))
+    lost = [_check("file_exists", "file_exists", F.lit(1), absent)] if "file_exists" in kinds else [none]
+    return F.when(header.isNull(), F.array(*[c.cast(_CHECK) for c in lost])).otherwise(F.array(*[c.cast(_CHECK) for c in checks]))
 
 
-def quality_results(
-    feeds: dict[str, DataFrame],
-    drop_files: DataFrame,
-    rules: list[Rule],
-    check_duplicates: bool = True,
-) -> DataFrame:
-    """All checks for every load, each row with ``position`` = its 1-based rank within the load.
+def _rule_counts(rows: DataFrame, feed: str, rules: list[Rule]) -> list[DataFrame]:
+    """Failing rows per load and rule of one feed, from one read unless several columns must be unique.
 
-    Feeds come in the fixed feed order; within a feed: file_exists or
-    table_in_schema (and nothing else), else required columns, extra columns,
-    enum, range, non-negative, date and duplicate checks in rule order.
+    Rows are grouped by the unique column first, so a value that repeats in a large share of them costs one row per task.
     """
-    parts = [
-        file_exists_checks(drop_files),
-        table_in_schema_checks(drop_files, rules),
-        required_columns_checks(drop_files, rules),
-        extra_columns_checks(drop_files, rules),
-    ]
-    described = {r.feed for r in rules}
-    for feed in FEED_ORDER:
-        if feed not in described or feed not in feeds:
+    by_row = [r for r in rules if r.feed == feed and r.rule in ("enum", "range", "non_negative", "date")]
+    unique = [r for r in rules if r.feed == feed and r.rule == "dup_id"]
+    rows = rows.withColumns({r.column: F.lit(None).cast("string") for r in (*by_row, *unique) if r.column not in rows.columns})
+    found = []
+    for i, u in enumerate(unique or [None]):
+        own = by_row if i == 0 else []
+        sums = {r.index: F.count_if(failing(r)) for r in own}
+        if not sums and u is None:
             continue
-        v = value_checks(feeds[feed], feed, drop_files, rules)
-        if v is not None:
-            parts.append(v)
-        if check_duplicates:
-            d = duplicate_checks(feeds[feed], feed, drop_files, rules)
-            if d is not None:
-                parts.append(d)
-    allr = parts[0]
-    for p in parts[1:]:
-        allr = allr.unionByName(p)
-    # A feed without rules reports only that; a missing file reports only that.
-    w = Window.partitionBy("batch_id").orderBy(_feed_index(F.col("table")), "_kind", "_rule", "check")
-    return allr.select(*RESULT_COLUMNS, F.row_number().over(w).cast("bigint").alias("position"))
+        if u is not None:
+            rows_of_value = rows.groupBy("batch_id", null_if_missing(u.column).alias("_value")).agg(F.count("*").alias("_n"), *[c.alias(f"_{k}") for k, c in sums.items()])
+            sums = {k: F.sum(f"_{k}") for k in sums} | {u.index: F.sum(F.when(F.col("_n") > 1, F.col("_n")))}
+        counts = (rows if u is None else rows_of_value).groupBy("batch_id").agg(*[c.alias(f"_{k}") for k, c in sums.items()])
+        pairs = F.array(*[F.struct(F.lit(k).alias("rule"), F.col(f"_{k}").alias("counted")) for k in sums])
+        found.append(counts.select("batch_id", F.inline(pairs)))
+    return found
+
+
+def quality_checks(feeds: dict[str, DataFrame], drop_files: DataFrame, rules: list[Rule], kinds: Collection[str] = KINDS) -> DataFrame:
+    """The checks of the given ``kinds`` for every load, each row with ``position``, its rank within the load.
+
+    A feed without rules reports only that, whether or not its file is there; a missing file reports only that.  Without
+    ``table_in_schema`` among the kinds, missing files of such feeds are reported too.  Feeds come in the
+    fixed feed order; within a feed: file_exists or table_in_schema, else required columns, extra columns, enum, range,
+    non-negative, date and duplicate checks in rule order.  The manifest and each feed are read once.
+    """
+    kinds, described = set(kinds), {r.feed for r in rules}
+    delivered = F.when(F.col("n_bytes") > 0, F.struct("feed", F.coalesce("header", F.array().cast("array<string>")).alias("header")))
+    loads = drop_files.groupBy("batch_id").agg(F.min("drop_date").alias("drop_date"), F.sort_array(F.collect_list(delivered)).alias("files"))
+    blocks = []
+    for place, feed in enumerate(FEED_ORDER):
+        header = F.get(F.filter("files", lambda f: f["feed"] == feed), F.lit(0))["header"]
+        if feed in described or "table_in_schema" not in kinds:
+            checks = _file_checks(feed, header, rules, kinds if feed in described else kinds & {"file_exists"})
+        else:
+            checks = F.array(_check("table_in_schema", "table_in_schema", F.lit(1), F.lit(f"Table {feed} missing from schema")).cast(_CHECK))
+        blocks.append(F.struct(F.lit(place).alias("place"), F.lit(feed).alias("table"), F.array_compact(checks).alias("checks")))
+    checks = loads.select("batch_id", "drop_date", F.inline(F.array(*blocks))).select("batch_id", "drop_date", "place", "table", F.inline("checks"))
+    some = [r for r in rules if r.rule in kinds]
+    counts = [c for f in FEED_ORDER if f in feeds for c in _rule_counts(feeds[f], f, some)]
+    if counts:
+        checks = checks.join(reduce(DataFrame.unionByName, counts), ["batch_id", "rule"], "left")
+    n = F.coalesce("n", *(["counted"] if counts else []), F.lit(0)).cast("bigint")
+    is_info = F.col("check") == "extra_columns_present"
+    order = Window.partitionBy("batch_id").orderBy("place", "kind", "rule")
+    return checks.withColumn("n_affected", n).select(
+        "batch_id",
+        "drop_date",
+        "table",
+        "check",
+        F.when(is_info, "INFO").otherwise("ERROR").alias("severity"),
+        (is_info | (F.col("n_affected") == 0)).alias("passed"),
+        "n_affected",
+        "details",
+        F.row_number().over(order).cast("bigint").alias("position"),
+    )
+
+
+def quality_results(feeds: dict[str, DataFrame], drop_files: DataFrame, rules: list[Rule], check_duplicates: bool = True) -> DataFrame:
+    """All checks of every load, those for repeated ids only if asked for."""
+    return quality_checks(feeds, drop_files, rules, [k for k in KINDS if check_duplicates or k != "dup_id"])
 
 
 def gate(results: DataFrame) -> DataFrame:
@@ -410,57 +274,24 @@ def offending_values(
     first).  Missing values show as null.  ``n_rows`` counts the file's rows
     holding the value and failing.
     """
-    parts = []
-    for feed in FEED_ORDER:
-        if feed not in feeds:
-            continue
-        rows = feeds[feed]
-        files = present_files(drop_files).where(F.col("feed") == feed).select("batch_id", "header")
-        rs = _value_rules(rules, feed, ["enum", "range", "non_negative", "date"])
-        rs = [r for r in rs if r.column in rows.columns]
-        if rs:
-            items = F.array(
-                *[
-                    F.struct(
-                        F.lit(check_name(r)).alias("check"),
-                        F.lit(r.column).alias("col"),
-                        F.lit(r.rule).alias("rule"),
-                        null_if_missing(r.column).alias("value"),
-                        failing(r).alias("bad"),
-                    )
-                    for r in rs
+    files = present_files(drop_files).select("batch_id", F.col("feed").alias("table"), "header")
+
+    def found(kinds: list[str]) -> DataFrame:
+        parts = []
+        for feed, rows in feeds.items():
+            some = [r for r in rules if r.feed == feed and r.rule in kinds and r.column in rows.columns]
+            if some:
+                values = [
+                    F.struct(F.lit(check_name(r)).alias("check"), F.lit(r.column).alias("col"), null_if_missing(r.column).alias("value"), (F.lit(True) if r.rule == "dup_id" else failing(r)).alias("bad"))
+                    for r in some
                 ]
-            )
-            bad = (
-                rows.select("batch_id", F.explode(items).alias("_x"))
-                .where(F.col("_x.bad"))
-                .groupBy("batch_id", F.col("_x.check").alias("check"), F.col("_x.col").alias("col"), F.col("_x.rule").alias("rule"), F.col("_x.value").alias("value"))
-                .agg(F.count(F.lit(1)).alias("n_rows"))
-            )
-            parts.append(bad.withColumn("table", F.lit(feed)).join(files, "batch_id").where(F.array_contains("header", F.col("col"))))
-        for r in _value_rules(rules, feed, ["dup_id"]):
-            if r.column not in rows.columns:
-                continue
-            dup = (
-                rows.groupBy("batch_id", null_if_missing(r.column).alias("value"))
-                .agg(F.count(F.lit(1)).alias("n_rows"))
-                .where(F.col("n_rows") > 1)
-                .select(
-                    "batch_id",
-                    F.lit(check_name(r)).alias("check"),
-                    F.lit(r.column).alias("col"),
-                    F.lit("dup_id").alias("rule"),
-                    "value",
-                    "n_rows",
-                )
-            )
-            parts.append(dup.withColumn("table", F.lit(feed)).join(files, "batch_id").where(F.array_contains("header", F.col("col"))))
-    found = reduce(DataFrame.unionByName, parts)
-    limited = F.col("rule").isin("range", "dup_id")
+                parts.append(rows.select("batch_id", F.lit(feed).alias("table"), F.inline(F.array(*values))).where("bad"))
+        if not parts:
+            return files.where("false").select("batch_id", "table", F.lit("").alias("check"), F.lit("").alias("value"), F.lit(0).cast("bigint").alias("n_rows"))
+        counted = reduce(DataFrame.unionByName, parts).groupBy("batch_id", "table", "check", "col", "value").agg(F.count("*").alias("n_rows"))
+        repeated = ~F.startswith("check", F.lit("duplicate_id")) | (F.col("n_rows") > 1)
+        return counted.where(repeated).join(files, ["batch_id", "table"]).where(F.array_contains("header", F.col("col"))).drop("col", "header")
+
     least = Window.partitionBy("batch_id", "table", "check").orderBy(F.col("value").asc_nulls_first())
-    ranked = found.where(limited).withColumn("_place", F.row_number().over(least)).where(F.col("_place") <= top)
-    return (
-        found.where(~limited)
-        .unionByName(ranked.drop("_place"))
-        .select("batch_id", "table", "check", "value", F.col("n_rows").cast("bigint"))
-    )
+    ranked = found(["range", "dup_id"]).withColumn("_place", F.row_number().over(least)).where(F.col("_place") <= top)
+    return found(["enum", "non_negative", "date"]).unionByName(ranked.drop("_place"))

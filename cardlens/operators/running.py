@@ -33,7 +33,7 @@ def carried(rows: DataFrame, keys: list[str], values: dict[str, tuple[str, Calla
     earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     ends = Window.partitionBy(*keys, "_task").orderBy(F.desc("_at"))
     running = rows.withColumns({f"_{name}": agg(F.col(c)).over(here) for name, (c, agg, _) in values.items()})
-    last = running.withColumn("_end", F.row_number().over(ends)).where("_end = 1")
+    last = running.withColumn("_place_from_end", F.row_number().over(ends)).where("_place_from_end = 1")
     before = last.select(*keys, "_task", *[agg(F.col(f"_{name}")).over(earlier).alias(f"_before_{name}") for name, (_, agg, _) in values.items()])
     whole = {name: both(F.col(f"_before_{name}"), F.col(f"_{name}")) for name, (_, _, both) in values.items()}
     return running.join(before, [*keys, "_task"]).withColumns(whole).drop(*[f"{p}{name}" for name in values for p in ("_", "_before_")])

@@ -234,9 +234,9 @@ def first_reports(spark: SparkSession, root: str) -> DataFrame:
     loads = spark.createDataFrame(order, "_batch_id string, _run_date date, _load int")
     first = loads.groupBy("_run_date").agg(F.min("_load").alias("_load"))
     staged = {f: stamp_feed(read_table(spark, root, FEEDS[f].table), f) for f in FEEDS}
-    until = loads.select("_batch_id", "_load").join(first.withColumnRenamed("_load", "_first"), F.col("_load") <= F.col("_first"))
+    until = first.withColumnRenamed("_load", "_first")
     now = [
-        clean_feed(staged[f].join(until.select("_batch_id", "_run_date"), ["_batch_id", "_run_date"], "left_semi"), f)
+        clean_feed(staged[f].join(loads.drop("_run_date"), "_batch_id").join(until, "_run_date").where("_load <= _first"), f)
         for f in ("applications", "accounts")
     ]
     history = [clean_by_load(staged[f], f, loads.drop("_run_date")) for f in ("transactions", "payments", "delinquency")]

@@ -326,66 +326,28 @@ def dq_suite(spark: SparkSession, root: str) -> DataFrame:
     return quality_results(feeds, files, rules)
 
 
-def dq_file_exists(spark: SparkSession, root: str) -> DataFrame:
-    """Feeds whose file is missing or empty in a load."""
-    from cardlens.operators.quality import file_exists_checks
+def _checks_of(*kinds: str, doc: str):
+    """A job that runs one kind of quality check on every file."""
 
-    return file_exists_checks(FeedTables(spark, root).table("drop_files")).drop("_kind", "_rule")
-
-
-def dq_table_in_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Expected feeds that the rule set does not describe."""
-    from cardlens.operators.quality import load_rules, table_in_schema_checks
-
-    t = FeedTables(spark, root)
-    return table_in_schema_checks(t.table("drop_files"), load_rules(t.table("quality_rules"))).drop("_kind", "_rule")
-
-
-def dq_required_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Required columns each delivered file's header lacks."""
-    from cardlens.operators.quality import load_rules, required_columns_checks
-
-    t = FeedTables(spark, root)
-    return required_columns_checks(t.table("drop_files"), load_rules(t.table("quality_rules"))).drop("_kind", "_rule")
-
-
-def dq_extra_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Header columns of each file that no rule requires."""
-    from cardlens.operators.quality import extra_columns_checks, load_rules
-
-    t = FeedTables(spark, root)
-    return extra_columns_checks(t.table("drop_files"), load_rules(t.table("quality_rules"))).drop("_kind", "_rule")
-
-
-def _value_check_job(kinds: list[str]):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        from cardlens.operators.quality import duplicate_checks, value_checks
+        from cardlens.operators.quality import VALUE_RULES, quality_checks
 
-        _, feeds, files, rules = _quality_inputs(spark, root)
-        keep = [r for r in rules if r.rule in kinds or r.rule == "required"]
-        parts = []
-        for f in FEEDS:
-            part = duplicate_checks(feeds[f], f, files, keep) if kinds == ["dup_id"] else value_checks(feeds[f], f, files, keep)
-            if part is not None:
-                parts.append(part)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.drop("_kind", "_rule")
+        t, feeds, files, rules = _quality_inputs(spark, root)
+        return quality_checks(feeds if set(kinds) & set(VALUE_RULES) else {}, files, rules, kinds).drop("position")
 
+    run.__doc__ = doc
     return run
 
 
-dq_enum = _value_check_job(["enum"])
-dq_enum.__doc__ = "Rows outside each enum rule's allowed set, per file."
-dq_range = _value_check_job(["range"])
-dq_range.__doc__ = "Rows outside each range rule's inclusive bounds, per file."
-dq_non_negative = _value_check_job(["non_negative"])
-dq_non_negative.__doc__ = "Rows with a negative or unreadable value, per file."
-dq_date_format = _value_check_job(["date"])
-dq_date_format.__doc__ = "Rows whose date text is not a valid calendar date, per file."
-dq_duplicate_ids = _value_check_job(["dup_id"])
-dq_duplicate_ids.__doc__ = "Rows whose identifier repeats within the same file."
+dq_file_exists = _checks_of("file_exists", doc="Feeds whose file is missing or empty in a load.")
+dq_table_in_schema = _checks_of("table_in_schema", doc="Expected feeds that the rule set does not describe.")
+dq_required_columns = _checks_of("required", doc="Required columns each delivered file's header lacks.")
+dq_extra_columns = _checks_of("extra", doc="Header columns of each file that no rule requires.")
+dq_enum = _checks_of("enum", doc="Rows outside each enum rule's allowed set, per file.")
+dq_range = _checks_of("range", doc="Rows outside each range rule's inclusive bounds, per file.")
+dq_non_negative = _checks_of("non_negative", doc="Rows with a negative or unreadable value, per file.")
+dq_date_format = _checks_of("date", doc="Rows whose date text is not a valid calendar date, per file.")
+dq_duplicate_ids = _checks_of("dup_id", doc="Rows whose identifier repeats within the same file.")
 
 
 def dq_samples(spark: SparkSession, root: str) -> DataFrame:

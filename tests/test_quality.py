@@ -55,5 +55,6 @@ def test_dirty_values_hand_built(spark):
     assert res["duplicate_id(account_id)"].n_affected == 4  # x twice, NA and null as one value
     assert res["extra_columns_present"].details == "['extra']" and res["extra_columns_present"].severity == "INFO"
     assert res["required_columns_missing"].n_affected == 0
-    assert res["file_exists"].table in ("applications", "accounts", "transactions", "payments")
+    assert res["table_in_schema"].table in ("applications", "accounts", "transactions", "payments")
+    assert "file_exists" not in res  # feeds without rules report only that, though their files are missing
     assert gate(quality_results({"delinquency": rows}, files, rules)).first()["passed"] is False
