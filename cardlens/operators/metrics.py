@@ -352,6 +352,61 @@ def configured_report(
     return report.groupBy(*groups).agg(*[F.max(n).alias(n) for n in names])
 
 
+@dataclass(frozen=True)
+class JoinMetric:
+    """A metric over pairs of fact and source rows that meet any ``condition``.
+
+    ``condition`` is SQL over the two sides ``fact`` and ``source``; equalities in it decide how rows are brought together.
+    ``expression`` is a SQL aggregate over the pairs, and ``without_pairs`` its value where a group has none.
+    """
+
+    name: str
+    source: str
+    condition: str
+    expression: str
+    without_pairs: int | None = None
+
+
+DEFAULT_JOIN_METRICS = [
+    JoinMetric(
+        "avg_early_purchase",
+        "clean_transactions",
+        "fact.account_id = source.account_id "
+        "AND source.transaction_date BETWEEN fact.activation_date AND DATE_ADD(fact.activation_date, 30)",
+        _ratio_sql("SUM(CAST(CAST(ROUND(source.amount, 2) AS DECIMAL(38,2)) * 100 AS DECIMAL(38,0)))", "COUNT(source.amount) * 100", 2),
+    ),
+    JoinMetric(
+        "n_below_threshold",
+        "ref_scorecards",
+        "fact.scorecard_version = source.scorecard_version AND fact.bureau_score < source.approval_threshold",
+        "COUNT(*)",
+        0,
+    ),
+]
+
+
+def configured_join_metrics(fact: DataFrame, sources: dict[str, DataFrame], metrics: list[JoinMetric] | None = None) -> DataFrame:
+    """Metrics whose definitions join the fact to ``sources`` on any condition, per run date and the four dimensions.
+
+    Repeated rows count each time.  A metric that names an unknown table or column fails the job, by its name, before any work runs.
+    """
+    groups, left = ["run_date", *DIMENSIONS], fact.withColumn("run_date", F.col("_run_date")).alias("fact")
+    metrics = DEFAULT_JOIN_METRICS if metrics is None else metrics
+    report = fact.select(F.col("_run_date").alias("run_date"), *DIMENSIONS).distinct()
+    for m in metrics:
+        if m.source not in sources:
+            raise MetricColumnError(f"metric {m.name!r} reads a table that does not exist: {m.source}")
+        try:
+            pairs = left.join(sources[m.source].alias("source"), F.expr(m.condition))
+            value = pairs.groupBy(*[F.col(f"fact.{g}").alias(g) for g in groups]).agg(F.expr(m.expression).alias(m.name))
+        except AnalysisException as e:
+            raise MetricColumnError(f"metric {m.name!r} can't be computed: {e}") from e
+        report = report.unionByName(value, allowMissingColumns=True)
+    # Each group has one value of each metric; grouping also matches null dimensions.
+    values = [F.max(m.name) if m.without_pairs is None else F.coalesce(F.max(m.name), F.lit(m.without_pairs)) for m in metrics]
+    return report.groupBy(*groups).agg(*[v.alias(m.name) for v, m in zip(values, metrics)])
+
+
 def _fact_accounts(fact: DataFrame) -> DataFrame:
     """Fact rows with an account, counted per report group and account."""
     return (

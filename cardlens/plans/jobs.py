@@ -224,6 +224,13 @@ def configured_report(spark: SparkSession, root: str, metrics=None, source_metri
     return metric_ops.configured_report(t.fact, sources, metrics, source_metrics)
 
 
+def configured_join_metrics(spark: SparkSession, root: str, metrics=None) -> DataFrame:
+    """Metrics given as data that join the fact to a clean or reference table on any condition."""
+    t = FeedTables(spark, root)
+    sources = {spec.clean_table: t.clean(f) for f, spec in FEEDS.items()} | _refs(t)
+    return metric_ops.configured_join_metrics(t.fact, sources, metrics)
+
+
 def score_band_comparison(spark: SparkSession, root: str, width: int = 50) -> DataFrame:
     """Approval, activation and default rates per bureau-score band and version."""
     return analysis.score_band_comparison(FeedTables(spark, root).fact, width)
@@ -552,6 +559,19 @@ def upsert_clean_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEEDS["transactions"].clean_columns, "_run_date", "_ingested_at")
 
 
+def compact_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Store the deliveries of all feeds, then shrink them to the rows still needed; rows per feed and run date before and after."""
+    from cardlens.plans.upsert import compact_deliveries as _compact
+    from cardlens.plans.upsert import deliveries_path
+
+    t, wh, counts = FeedTables(spark, root), _warehouse(spark, "compact"), []
+    for f, spec in FEEDS.items():
+        path = f"{wh.clean}/{spec.clean_table}"
+        stamp_feed(t.feed(f), f).write.partitionBy("_run_date").parquet(deliveries_path(path))
+        counts.append(_compact(spark, f, path).select(F.lit(f).alias("feed"), F.col("_run_date").cast("string").alias("drop_date"), "n_before", "n_after"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def account_totals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Spend and payment totals per account after merging every load in delivery order.
 

@@ -21,7 +21,7 @@ from cardlens.sources.feeds import FEEDS, LINEAGE_COLUMNS
 
 
 def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+    return f"{root.rstrip('/')}/{name}".rstrip("/")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -1,13 +1,17 @@
-"""Merging a load into a clean table in place, keeping the latest row per key and run date."""
+"""Merging loads into a clean table, and keeping the delivered rows behind it small."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.clean import clean_feed
+from cardlens.operators.dedup import dedup_latest
 from cardlens.operators.lineage import stamp_feed
-from cardlens.plans.layers import append_by_day, overwrite_partitions
+from cardlens.plans.layers import append_by_day, overwrite_partitions, read_days, staged_schema, table_exists
+from cardlens.sources.feeds import FEEDS
 
 
 def deliveries_path(path: str) -> str:
@@ -15,15 +19,50 @@ def deliveries_path(path: str) -> str:
     return f"{path.rstrip('/')}_deliveries"
 
 
-def upsert_load(spark: SparkSession, load_rows: DataFrame, feed: str, path: str) -> None:
-    """Merge one load's rows into the clean table at ``path``.
+def _kept_path(path: str) -> str:
+    """Where ``compact_deliveries`` puts the rows to keep while it replaces the others."""
+    return f"{path.rstrip('/')}_kept"
+
+
+def delivered_rows(spark: SparkSession, path: str, feed: str, days: list[_dt.date]) -> DataFrame:
+    """The delivered rows of the given run dates, also in the middle of a compaction; some may come twice."""
+    stores = [read_days(spark, store, "", days, staged_schema(feed)) for store in (deliveries_path(path), _kept_path(path))]
+    return stores[0].unionByName(stores[1])
 
-    The load is first appended to a table of delivered rows, which is never
-    rewritten; then the run dates that it touches are rebuilt from there.  A stop
-    at any point loses nothing: merging the load again completes the table.
-    Merging a load twice, or loads in another order, gives the same table, because
-    delivered rows keep everything that the latest-wins choice compares.
+
+def upsert_load(spark: SparkSession, load_rows: DataFrame, feed: str, path: str) -> list[_dt.date]:
+    """Merge one load's rows into the clean table at ``path``; the run dates that it brought.
+
+    The load is first appended to a table of delivered rows; then the run dates that it
+    touches are rebuilt from there.  A stop at any point loses nothing: merging the load
+    again completes the table.  Merging a load twice, or loads in another order, gives
+    the same table, because delivered rows keep everything that the latest-wins choice compares.
     """
-    if days := list(append_by_day(stamp_feed(load_rows, feed), deliveries_path(path))):
-        delivered = spark.read.parquet(deliveries_path(path)).where(F.col("_run_date").isin(days))
-        overwrite_partitions(clean_feed(delivered, feed), path, days)
+    days = sorted(append_by_day(stamp_feed(load_rows, feed), deliveries_path(path)))
+    if days:
+        overwrite_partitions(clean_feed(delivered_rows(spark, path, feed, days), feed), path, days)
+    return days
+
+
+def compact_deliveries(spark: SparkSession, feed: str, path: str) -> DataFrame:
+    """Keep of the delivered rows behind the clean table at ``path`` only those that it shows; rows per run date before and after.
+
+    Later loads are merged as if all rows were still there, since the latest row of each key stays.  The rows to
+    keep are written apart before any is replaced, and readers look there too, so a stop half-way loses none.
+    """
+    store, kept, spec = deliveries_path(path), _kept_path(path), FEEDS[feed]
+    if not table_exists(spark, store):
+        return spark.createDataFrame([], "_run_date date, n_before bigint, n_after bigint")
+
+    def rows() -> DataFrame:
+        return spark.read.schema(staged_schema(feed)).parquet(store)
+
+    if table_exists(spark, kept):  # what a stopped compaction may not have put back
+        spark.read.schema(staged_schema(feed)).parquet(kept).write.mode("append").partitionBy("_run_date").parquet(store)
+    before = {r["_run_date"]: r["count"] for r in rows().groupBy("_run_date").count().collect()}  # one row per run date
+    latest = dedup_latest(rows(), spec.key, spec.tie_breakers, "_run_date", "_ingested_at", "_batch_id")
+    latest.write.mode("overwrite").partitionBy("_run_date").parquet(kept)
+    overwrite_partitions(spark.read.schema(staged_schema(feed)).parquet(kept), store, list(before))
+    spark.createDataFrame([], staged_schema(feed)).write.mode("overwrite").parquet(kept)
+    after = {r["_run_date"]: r["count"] for r in rows().groupBy("_run_date").count().collect()}
+    return spark.createDataFrame([(d, n, after[d]) for d, n in before.items()], "_run_date date, n_before bigint, n_after bigint")

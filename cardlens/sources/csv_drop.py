@@ -2,8 +2,8 @@
 
 Layout: ``<folder>/<drop_date>/<batch_id>/<feed>.csv``.  Files of one feed
 may carry different headers over time (columns added, order changed), and
-Spark's CSV reader maps a multi-file read by position.  So the header of
-each file is read first (one short read per file; files grow with loads,
+Spark's CSV reader maps a multi-file read by position.  So tasks first read the
+header of each file (one short read per file; files grow with loads,
 not rows), files are grouped by identical header, and each group is read in
 one Spark scan with an all-text schema in that header's order.  Columns are
 then addressed by name, values stay exactly as written, and no types are
@@ -14,30 +14,35 @@ from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cardlens.sources.files import file_system
 
-def _header(spark: SparkSession, path) -> list[str]:
+
+def _header(path: str) -> list[str]:
     """The first record of a CSV file, read to its end however long it is."""
-    jvm = spark._jvm
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
-    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        record = lines.readLine() or ""
-        while record.count('"') % 2 and (more := lines.readLine()) is not None:
-            record += "\n" + more
-    finally:
-        lines.close()
-    return next(csv.reader(io.StringIO(record.removeprefix("\ufeff"))), [])
+    fs, place = file_system(path)
+    with fs.open_input_stream(place) as stream, io.TextIOWrapper(io.BufferedReader(stream), "utf-8-sig", newline="") as lines:
+        return next(csv.reader(lines), [])
 
 
 def read_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The header of every ``.csv`` file with content under ``folder``, by the file's URI."""
+    """The header of every ``.csv`` file with content under ``folder``, by the file's URI.
+
+    Files are listed by Spark and opened by its tasks; the driver gets one row per file.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.assign(header=[_header(unquote(f)) for f in pdf["file"]])
+
     files = (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
@@ -45,9 +50,8 @@ def read_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
         .where("length > 0")
         .select(F.col("_metadata.file_path").alias("file"))
     )
-    jvm = spark._jvm
-    found = {r["file"]: _header(spark, jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r["file"]))) for r in files.collect()}
-    return {file: header for file, header in found.items() if header}
+    found = files.mapInPandas(read, "file string, header array<string>").collect()
+    return {r["file"]: r["header"] for r in found if r["header"]}
 
 
 def read_drop_folder(spark: SparkSession, headers: dict[str, list[str]], line_breaks: bool = False) -> dict[tuple[str, ...], DataFrame]:

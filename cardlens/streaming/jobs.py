@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlens.operators.clean import clean_feed
 from cardlens.operators.fact import application_performance_from_totals
 from cardlens.operators.lineage import stamp_feed
 from cardlens.operators.metrics import scorecard_comparison
 from cardlens.plans import layers
 from cardlens.plans.daily import Warehouse, merge_totals
-from cardlens.plans.upsert import deliveries_path, upsert_load
+from cardlens.plans.upsert import delivered_rows, upsert_load
 from cardlens.sources.feeds import FEEDS
 
 
@@ -67,6 +68,47 @@ def stream_clean_upsert(
     q.awaitTermination()
 
 
+def stream_clean_changes(spark: SparkSession, landing: str, clean_path: str, changes_path: str, checkpoint: str, schema) -> None:
+    """Upsert arriving transaction loads, and pass on what each changed in the clean table.
+
+    Each load gives a partition ``batch_id=<load>`` of ``changes_path`` with its new and corrected rows.  They are worked out
+    from the delivered rows with and without the load, so a load that is taken up again after a stop gives the same ones and
+    replaces its partition.  Landing files hold one load each.
+    """
+
+    def apply(batch: DataFrame, _epoch: int) -> None:
+        batch = batch.persist()
+        days = upsert_load(spark, batch, "transactions", clean_path)
+        loads = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
+        batch.unpersist()
+        if days:
+            changed = clean_changes(delivered_rows(spark, clean_path, "transactions", days), loads[0])
+            changed.write.mode("overwrite").parquet(f"{changes_path}/batch_id={loads[0]}")
+
+    q = (
+        _load_stream(spark, landing, schema)
+        .writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def clean_changes(delivered: DataFrame, load: str) -> DataFrame:
+    """The clean transactions that are new or different because of ``load``, with the amount before it."""
+    values = F.struct("account_id", "transaction_date", "amount")
+    sides = {"after": delivered, "before": delivered.where(F.col("_batch_id") != load)}
+    rows = [clean_feed(d, "transactions").select("_run_date", "transaction_id", values.alias(side)) for side, d in sides.items()]
+    both = rows[0].unionByName(rows[1], allowMissingColumns=True).groupBy("_run_date", "transaction_id").agg(
+        F.max("after").alias("after"), F.max("before").alias("before")
+    )
+    change = F.when(F.col("before").isNull(), "new").otherwise("changed").alias("change")
+    return both.where(~F.col("after").eqNullSafe(F.col("before"))).select(
+        "_run_date", "transaction_id", change, "after.*", F.col("before.amount").alias("previous_amount")
+    )
+
+
 def _affected_run_dates(spark: SparkSession, clean_root: str, own: list, totals: DataFrame) -> list:
     """Run dates whose fact can change with loads of the run dates ``own``: those, and all that share an account with them.
 
@@ -74,7 +116,7 @@ def _affected_run_dates(spark: SparkSession, clean_root: str, own: list, totals:
     account still leads to its former one, also when a stopped batch is merged again.
     """
     touched = [
-        layers.read_days(spark, clean_root, deliveries_path(FEEDS[f].clean_table), own, layers.staged_schema(f)).select("account_id")
+        delivered_rows(spark, f"{clean_root}/{FEEDS[f].clean_table}", f, own).select("account_id")
         for f in ("accounts", "transactions", "payments", "delinquency")
     ]
     shared = totals.join(reduce(DataFrame.unionByName, touched).distinct(), "account_id", "left_semi")
