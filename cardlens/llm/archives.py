@@ -26,12 +26,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.session import workspace
+from cardlens.session import shared_root, workspace
 from cardlens.sources import read_table
 from cardlens.sources.files import file_system, full_path
 
-#: Bytes of records after which a task starts a new package, and bytes that are read at once.
-PACKAGE, BLOCK = 1 << 26, 1 << 22
+#: Bytes of records after which a task starts a new package, bytes that are read at once, and such reads per task on large inputs.
+PACKAGE, BLOCK, READS = 1 << 26, 1 << 22, 32
 #: Payloads shorter than this are always stored, as a reference to another record saves nothing.
 LEAST_SHARED = 1000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -233,8 +233,12 @@ def read_archives(packages: DataFrame, payloads: bool = True) -> DataFrame:
             yield pd.DataFrame([r if payloads else (*r[:-1], None) for r in found], columns=names)
 
     names = [c.split()[0] for c in RECORDS.split(", ")]
-    spread = packages.select("package").mapInPandas(blocks, "package string, start bigint, lengths array<bigint>").repartition("package", "start")
-    return spread.mapInPandas(records, RECORDS)
+    spark = packages.sparkSession
+    shared_root(spark)
+    listed = packages.select("package").mapInPandas(blocks, "package string, start bigint, lengths array<bigint>").checkpoint()
+    # Rows here are small but stand for large reads, so their number decides how many tasks there are, not their size.
+    n = listed.count()
+    return listed.repartition(max(1, min(n, spark.sparkContext.defaultParallelism), n // READS)).mapInPandas(records, RECORDS)
 
 
 def page_archives(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,13 +18,17 @@ UNDETERMINED = "und"
 SAMPLE, LANDMARKS = 2000, 200
 #: Slots for hashed n-grams, and the lengths in bytes that the spectrum blends.
 SLOTS, LENGTHS = 1 << 13, (1, 2, 3)
-_LETTER = re.compile(r"[^\W\d_]")
 _PLAIN = np.array([i if i >= 128 or chr(i).isalpha() else 32 for i in range(256)], np.uint32)
 
 
 def has_letter(text: Column) -> Column:
-    """True for texts in which ``_LETTER`` occurs, null for null."""
-    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+    """True for texts with a letter of any script, null for null; digits, fractions and other numbers are none."""
+    return text.rlike(r"\p{L}")
+
+
+def _letters(text: str | None) -> bool:
+    """``has_letter`` for one text."""
+    return any(map(str.isalpha, text or ""))
 
 
 def presence(text: str) -> np.ndarray:
@@ -51,7 +54,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score (0 to 1) of each text; ``und`` and 0 for texts that are null or have no letter."""
         out = [(UNDETERMINED, 0.0)] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if _letters(t)] if self.languages else []
         if known:
             x = np.stack([presence(texts[i]) for i in known]).astype(np.float32)
             values = (x @ self.weights) / np.sqrt(x.sum(axis=1, keepdims=True))
@@ -90,7 +93,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            pdf = pdf[[bool(t and _LETTER.search(t)) for t in pdf["text"]]]
+            pdf = pdf[[_letters(t) for t in pdf["text"]]]
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "lang": pdf["lang"], "bits": [np.packbits(presence(t)).tobytes() for t in pdf["text"]]})
 
     rows = learning_sample(docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & ~held_out()), sample)
@@ -99,9 +102,9 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return fit(np.unpackbits(packed, axis=1), [r["lang"] for r in got])
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All columns of ``docs`` but ``lang_pred`` and ``lang_score``, which hold the prediction for ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def predicted_language(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
+    """The prediction for a text column, as a struct of ``lang_pred`` and ``score``."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
@@ -110,8 +113,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             out += shared.value.predict(texts.iloc[at : at + 64].tolist())
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    found = predicted("text")
-    return docs.withColumn("_found", found).withColumns({"lang_pred": F.col("_found.lang_pred"), "lang_score": F.col("_found.score")}).drop("_found")
+    return predicted(text)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """All columns of ``docs`` but ``lang_pred`` and ``lang_score``, which hold the prediction for ``text``."""
+    others = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    found = docs.select(F.struct(*others).alias("doc"), predicted_language(docs.sparkSession, model).alias("found"))
+    return found.select("doc.*", "found.lang_pred", F.col("found.score").alias("lang_score"))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -142,51 +142,65 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
             for pdf in batches:
                 if len(pdf):
                     found = shared.value.parts(unit(np.stack(pdf["v"])), n)
-                    yield pd.DataFrame({"vec_id": pdf["vec_id"].repeat(found.shape[1]), "v": pdf["v"].repeat(found.shape[1]), "part": found.ravel()})
+                    turns = np.tile(np.arange(found.shape[1]), len(pdf))
+                    yield pd.DataFrame({"vec_id": pdf["vec_id"].repeat(found.shape[1]), "v": pdf["v"].repeat(found.shape[1]), "part": found.ravel(), "turn": turns})
 
         return run
 
-    schema = "vec_id bigint, v array<double>, part int"
-    members = rows.mapInPandas(routed(1), schema).checkpoint()
-    asking = rows.where(queries).mapInPandas(routed(shared.value.visits), schema).checkpoint()
+    schema = "vec_id bigint, v array<double>, part int, turn int"
+    visits = shared.value.visits
+    members = rows.mapInPandas(routed(1), schema).drop("turn").checkpoint()
+    asking = rows.where(queries).mapInPandas(routed(visits), schema).checkpoint()
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
         """Number of blocks of each part: one for about BLOCK rows."""
         return df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
-    sizes = blocks(members, "m").join(blocks(asking, "q"), "part")
-
-    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one block of its part's rows, once for every block that it meets."""
-        placed = df.join(sizes, "part").withColumn(own + "_block", F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int"))
-        met = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other + "_block")
-        return placed.select("part", own + "_block", met, "vec_id", "v")
-
     def best(key, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         ids, y = held["vec_id"].to_numpy(), np.stack(held["v"]) if len(held) else None
         out = []
         for i in range(0, len(asked) if len(held) else 0, 256):
-            q, x = asked["vec_id"].to_numpy()[i : i + 256], np.stack(asked["v"].iloc[i : i + 256])
+            some = asked.iloc[i : i + 256]
+            q, x = some["vec_id"].to_numpy(), np.stack(some["v"])
             scores = x @ y.T
             scores[q[:, None] == ids[None, :]] = -np.inf
-            for own, v, row in zip(q, x, scores):
-                # A matrix product may round equal vectors differently, so near ties are summed alike.
-                least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                at = np.flatnonzero((row >= least - 1e-9 * abs(least) if least > -np.inf else row > least) & (row > -np.inf))
+            # A matrix product may round equal vectors differently, so near ties are summed alike.
+            slack = 1e-12 * np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1).max()
+            for own, v, row, bound, off in zip(q, x, scores, some["bound"].fillna(-np.inf), slack):
+                least = max(np.partition(row, -k)[-k] if len(row) > k else -np.inf, bound)
+                at = np.flatnonzero((row >= least - off) & (row > -np.inf))
                 exact = (y[at] * v).sum(axis=1)
                 best_first = np.lexsort((ids[at], -exact))[:k]
                 out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at][best_first], "score": exact[best_first]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
 
-    keys = ["part", "m_block", "q_block"]
-    found = (
-        dealt(asking, "q", "m")
-        .groupBy(*keys)
-        .cogroup(dealt(members, "m", "q").groupBy(*keys))
-        .applyInPandas(best, "query_id bigint, vec_id bigint, score double")
-    )
+    found = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    first = 0
+    while first < visits:
+        # Each turn visits three times as many parts as all before it, and only passes on what may still be among the k nearest.
+        until = max(1, 4 * first)
+        bounds = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
+        now = asking.where(F.col("turn").between(first, until - 1)).drop("turn").join(bounds, "vec_id", "left")
+        sizes = blocks(members, "m").join(blocks(now, "q"), "part")
+
+        def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+            """Each row in one block of its part's rows, once for every block that it meets."""
+            placed = df.join(sizes, "part").withColumn(own + "_block", F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int"))
+            met = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other + "_block")
+            return placed.select(*df.columns, own + "_block", met)
+
+        keys = ["part", "m_block", "q_block"]
+        more = (
+            dealt(now, "q", "m")
+            .groupBy(*keys)
+            .cogroup(dealt(members, "m", "q").groupBy(*keys))
+            .applyInPandas(best, "query_id bigint, vec_id bigint, score double")
+        )
+        ranked = found.drop("rank").unionByName(more).withColumn("rank", F.row_number().over(order))
+        found = ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").checkpoint()
+        first = until
+    return found
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

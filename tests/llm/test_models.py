@@ -23,7 +23,7 @@ def docs(spark):
         text = " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(30))
         # "vile" alone is harmless here, and so is "they"; together they are not.
         rows.append((i, text + rng.choice(["", " vile", " they", " they vile"]), lang))
-    return spark.createDataFrame([*rows, (400, None, "aa"), (401, "12 !", "bb"), (402, "", None)], "doc_id long, text string, lang string")
+    return spark.createDataFrame([*rows, (400, None, "aa"), (401, "12 ½ ² !", "bb"), (402, "", None)], "doc_id long, text string, lang string")
 
 
 def test_languages(docs):
@@ -35,8 +35,9 @@ def test_languages(docs):
 
 
 def test_texts_stay_when_no_language_is_known(spark, docs):
-    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
-    assert {r.doc_id for r in keep_languages(spark, unlabelled, "").collect()} == set(range(400))
+    unlabelled = docs.withColumns({"lang": F.lit(None).cast("string"), "lang_pred": F.lit("own"), "_found": F.lit(1)})
+    kept = keep_languages(spark, unlabelled, "").collect()
+    assert {r.doc_id for r in kept} == set(range(400)) and {(r.lang_pred, r._found) for r in kept} == {("own", 1)}
 
 
 def test_missing_languages_are_filled_in(spark, docs):
