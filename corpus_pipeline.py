@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.decontamination import contaminated, contamination
 from cardlens.llm.joins import if_small
-from cardlens.llm.language import UNDETERMINED, has_letter, learn_languages, predict_languages
+from cardlens.llm.language import UNDETERMINED, has_letter, learn_languages, predicted_language
 from cardlens.llm.near_duplicates import near_duplicates
 from cardlens.llm.personal_data import find_personal_data, redact
 from cardlens.llm.pieces import encode_and_decode, piece_model
@@ -21,9 +21,8 @@ from cardlens.sources import read_table
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents whose text is in no language (null texts and those without a letter); fill in languages that are missing."""
-    found = predict_languages(docs, learn_languages(docs))
-    predicted = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
-    return found.where(has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
+    predicted = F.nullif(predicted_language(spark, learn_languages(docs))["lang_pred"], F.lit(UNDETERMINED))
+    return docs.where(has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", predicted))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
