@@ -123,7 +123,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
     smaller id; a query isn't its own neighbour.  Null, zero and non-finite vectors
     take no part.  Parts are learned from a sample of about SAMPLE vectors, and all
     vectors are indexed.  Each query visits as many parts as the sample needs for
-    the given ``recall``.  Parts and queries are compared block by block, so a part
+    the given ``recall``, the most probable first; later ones only pass on vectors that may still
+    be among the nearest.  Parts and queries are compared block by block, so a part
     that holds a third of all vectors spreads over many tasks.
     """
     spark = vectors.sparkSession
