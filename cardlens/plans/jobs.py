@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.functions.text import lenient_real
+from cardlens.functions.text import lenient_int, lenient_real
 from cardlens.operators import fact as fact_ops
 from cardlens.operators import metrics as metric_ops
 from cardlens.operators import scorecard_analysis as analysis
@@ -639,6 +639,41 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts, empty)
 
 
+def quarantine_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Per drop date and feed, how many quarantined keys a re-sent row has put right, and how many are still wrong.
+
+    The rows that the clean layer shows for them are stored with the checks they fail,
+    those still wrong under ``state=open``.
+    """
+    from cardlens.operators.quarantine import follow_up, judge_rows
+
+    _, feeds, files, rules = _quality_inputs(spark, root)
+    wh, counts = _warehouse(spark, "followup"), []
+    for f, rows in feeds.items():
+        path = wh.path(f"cases/{f}")
+        follow_up(rows, judge_rows(rows, f, files, rules), f).write.partitionBy("state").parquet(path)
+        if table_exists(spark, path):
+            per_state = [F.count_if(F.col("state") == s).alias(f"n_{s}") for s in ("corrected", "open")]
+            cases = spark.read.parquet(path).groupBy("drop_date", F.lit(f).alias("table"))
+            counts.append(cases.agg(F.count("*").alias("n_cases"), *per_state))
+    empty = spark.createDataFrame([], "drop_date string, table string, n_cases bigint, n_corrected bigint, n_open bigint")
+    return reduce(DataFrame.unionByName, counts, empty)
+
+
+def load_value_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Loads whose scores, amounts or categories are spread differently from those of all earlier loads."""
+    from cardlens.operators.drift import load_drift
+
+    t, amount = FeedTables(spark, root), {"amount": lenient_real("amount")}
+    watched = {
+        "applications": (["scorecard_version", "decision", "product", "channel", "segment"], {"bureau_score": lenient_int("bureau_score")}),
+        "transactions": ([], amount),
+        "payments": ([], amount),
+    }
+    found = [load_drift(t.feed(f), *w).withColumn("table", F.lit(f)) for f, w in watched.items()]
+    return reduce(DataFrame.unionByName, found).select("batch_id", "table", "column_name", "n_rows", "n_earlier", "psi", "drifted")
+
+
 def export_dq_report(spark: SparkSession, root: str) -> DataFrame:
     """Each load's quality results as a JSON array and a CSV file."""
     from cardlens.plans.exports import export_dq_report as _export
