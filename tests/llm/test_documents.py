@@ -205,3 +205,28 @@ def test_required_trigrams():
     assert required_trigrams("AKIA[A-Z]+") == {frozenset({"aki", "kia"})}
     assert required_trigrams("(abcd|xyz)?") is None and required_trigrams("[0-9a-f]{16,}") is None
     assert required_trigrams("ab_?cd") == {frozenset({"abc", "bcd"}), frozenset({"ab_", "b_c", "_cd"})}
+
+
+def test_very_many_addresses_in_one_text(spark):
+    # Made-up addresses; "é" takes two bytes.
+    ips = [f"10.{i % 250}.{i // 250}.{100 + i % 100}" for i in range(20_000)]
+    docs = spark.createDataFrame([(1, "é, ".join(ips)), (2, "é")], "doc_id long, text string")
+    spans = find_personal_data(docs).checkpoint()
+    (found,) = spans.collect()
+    at, text = 0, docs.first().text
+    for ip, s in zip(ips, found.spans, strict=True):
+        at = text.index(ip, at)
+        assert tuple(s) == ("ip", at, at + len(ip))
+        at += len(ip)
+    assert {r.doc_id: r.text for r in redact(docs, spans).collect()} == {1: "é, ".join(["[IP]"] * len(ips)), 2: "é"}
+
+
+def test_trees_add_what_no_rule_can_judge(spark):
+    # Made-up numbers: phones with a plus, order numbers, and phones without one.
+    phone = lambda i: f"({200 + i % 700}) 555-{1000 + i}"
+    texts = [f"Please call me at +1 {phone(i)} today" if i % 2 else f"It has order number {10**9 + 7919 * i} on it" for i in range(600)]
+    unsure = [f"Please call me at 1 {phone(i)} today" for i in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts + unsure)], "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert set(found) == {*range(1, 600, 2), *range(600, 620)}
+    assert all(found[600 + i] == [("number", 18, 18 + len(f"1 {phone(i)}"))] for i in range(20))
