@@ -10,7 +10,7 @@ from corpus_pipeline import keep_languages
 from cardlens.llm.language import UNDETERMINED, learn_languages, predict_languages
 from cardlens.llm.neighbours import nearest_neighbours
 from cardlens.llm.sampling import held_out
-from cardlens.llm.toxicity import learn_toxicity, score_toxicity
+from cardlens.llm.toxicity import fit, learn_toxicity, score_toxicity, terms
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,18 @@ def test_toxicity_learns_pairs(docs):
     assert empty.where("score < 0.5").count() == docs.count()
 
 
+def test_toxicity_learns_pairs_of_words_that_tell_nothing_alone():
+    rng = random.Random(4)
+    texts, marks = [], []
+    for _ in range(600):
+        they, vile = rng.random() < 0.5, rng.random() < 0.5
+        own = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(30)]
+        texts.append(terms(" ".join(own + ["they"] * they + ["vile"] * vile)))
+        marks.append(they == vile)
+    marks = np.array(marks, float)
+    assert np.mean((fit(texts[:450], marks[:450]).score(texts[450:]) >= 0.5) == marks[450:]) > 0.95
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(900, 8))
