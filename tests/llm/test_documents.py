@@ -1,8 +1,10 @@
 """Text operators against plain versions of themselves, over made-up documents with odd rows."""
 
+import os
 import random
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 import sentencepiece
@@ -91,6 +93,22 @@ def test_groups_of_blocks_stay_small(spark, monkeypatch):
     assert seen[:2] == (5000, 10_000) and seen[2] <= 100
 
 
+def test_longest_previous_factors():
+    rng = random.Random(4)
+    # Made-up strings of few letters, so that many share long beginnings; some are equal, some ids negative.
+    passages = ["".join(rng.choice("ab") for _ in range(rng.choice([8, 60]))) * 10 for _ in range(12)]
+    data = "".join(p[:100] for p in (rng.choice(passages) for _ in range(30))).encode()
+    at = np.array(sorted(rng.sample(range(len(data) - 49), 600)))
+    doc = np.array([rng.randrange(-5, 20) for _ in at])
+    strings = [data[p : p + 50] for p in at]
+    expected = [
+        max((len(os.path.commonprefix([s, t])) for t, e in zip(strings, doc) if e < d), default=0) for s, d in zip(strings, doc)
+    ]
+    assert repeats.previous_factors(np.frombuffer(data, np.uint8), at, doc).tolist() == expected
+    assert 0 < expected.count(50) < len(at) and len(set(expected)) > 10
+    assert len(repeats.previous_factors(np.empty(0, np.uint8), at[:0], doc[:0])) == 0
+
+
 @pytest.mark.parametrize("hot", [repeats.HOT, 3])
 def test_without_repeats(docs, texts, no_docs, monkeypatch, hot):
     monkeypatch.setattr(repeats, "HOT", hot)
