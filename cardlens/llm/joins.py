@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from cardlens.session import shared_root
 
-#: Rows that a broadcast table may have; each is a few dozen bytes.
-BROADCAST_ROWS = 500_000
+#: Bytes that a broadcast table may have, counted as JSON text.
+BROADCAST_BYTES = 64 << 20
 
 
 def if_small(df: DataFrame) -> DataFrame:
-    """``df``, computed once and marked for a broadcast if it has BROADCAST_ROWS rows or fewer."""
+    """``df``, computed once and marked for a broadcast if it has BROADCAST_BYTES or fewer."""
     shared_root(df.sparkSession)
     df = df.checkpoint()
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
