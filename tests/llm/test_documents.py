@@ -109,6 +109,12 @@ def test_longest_previous_factors():
     assert len(repeats.previous_factors(np.empty(0, np.uint8), at[:0], doc[:0])) == 0
 
 
+def test_ranges_that_meet_become_one():
+    ranges = np.array([[1, 0, 60], [1, 11, 70], [1, 70, 120], [1, 121, 180], [2, 130, 190], [2, 0, 50]])
+    assert repeats._merged(ranges).tolist() == [[1, 0, 120], [1, 121, 180], [2, 130, 190], [2, 0, 50]]
+    assert len(repeats._merged(ranges[:0])) == 0
+
+
 @pytest.mark.parametrize("hot", [repeats.HOT, 3])
 def test_without_repeats(docs, texts, no_docs, monkeypatch, hot):
     monkeypatch.setattr(repeats, "HOT", hot)
