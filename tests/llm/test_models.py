@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_languages
 from cardlens.llm.language import UNDETERMINED, learn_languages, predict_languages
 from cardlens.llm.neighbours import nearest_neighbours
+from cardlens.llm.personal_data import learn_numbers
 from cardlens.llm.sampling import held_out
 from cardlens.llm.toxicity import fit, learn_toxicity, score_toxicity, terms
 
@@ -67,6 +68,20 @@ def test_toxicity_learns_pairs_of_words_that_tell_nothing_alone():
     assert np.mean((fit(texts[:450], marks[:450]).score(texts[450:]) >= 0.5) == marks[450:]) > 0.95
 
 
+def test_numbers_are_learned_from_all_examples(spark):
+    # Made-up numbers: one in 1,500 belongs to a person, too few to learn from in a third of them.
+    personal = F.col("id") % 1500 == 0
+    numbers = spark.range(60_000).select(
+        F.col("id").alias("doc_id"),
+        F.lit(7).alias("start"),
+        F.when(personal, "030 555 01 99").otherwise("4711000815").alias("value"),
+        F.when(personal, "phone: ").otherwise("length ").alias("before"),
+        F.lit("").alias("behind"),
+        personal.alias("personal"),
+    )
+    assert learn_numbers(numbers) is not None
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(900, 8))
