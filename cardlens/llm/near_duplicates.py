@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.components import connected_components
 from cardlens.llm.shingles import mix, shingle_set, times
-from cardlens.session import shared_root
+from cardlens.session import shared_root, small_batches
 from cardlens.sources import read_table
 
 #: A band matches when all its ROWS agree.  A pair of similarity 0.85 matches in none of the bands
@@ -177,9 +177,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     shared_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     bands = BANDS if percent >= 85 else WIDE_BANDS
-    prints = docs.mapInPandas(
-        _fingerprints(n_words, bands), "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
-    ).checkpoint()
+    prints = docs.mapInPandas(_fingerprints(n_words, bands), "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>")
+    with small_batches(docs.sparkSession):
+        prints = prints.checkpoint()
     reps = (
         prints.where("digest is not null")
         .groupBy("digest")
@@ -209,8 +209,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     sets = (
         docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .mapInPandas(_sets(n_words), "rep bigint, shingles array<bigint>")
-        .checkpoint()
     )
+    with small_batches(docs.sparkSession):
+        sets = sets.checkpoint()
     links = _confirmed(stars, sets, percent).checkpoint()
     first = connected_components(links).withColumnRenamed("node", "rep")
 

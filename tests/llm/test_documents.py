@@ -17,6 +17,7 @@ from cardlens.llm.packing import best_fit_decreasing, pack_documents, packed_seq
 from cardlens.llm.personal_data import find_personal_data, redact
 from cardlens.llm.pieces import encode_and_decode, piece_model
 from cardlens.llm.secrets import find_secrets, required_trigrams
+from cardlens.session import small_batches
 
 # Invented contacts and credentials; none of them is real.
 MAIL, PHONE, CARD, IP = "ann.lee@mail.example.com", "+1 (555) 555-0100", "4111 1111 1111 1111", "10.0.0.255"
@@ -187,6 +188,14 @@ def test_contamination(spark, docs, texts, no_docs):
     assert contamination(no_docs, spark.createDataFrame(items, "item_id string, text string")).count() == 0
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    rows_at_once = lambda: max(r.n for r in texts.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long").collect())
+    with small_batches(spark):
+        assert rows_at_once() < 1000
+    assert rows_at_once() == 3000
+
+
 def test_personal_data_and_redaction(docs, texts, no_docs):
     spans = find_personal_data(docs)
     found = {texts[r.doc_id][s.start : s.end]: s.kind for r in spans.collect() for s in r.spans}
