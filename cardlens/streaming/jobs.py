@@ -7,21 +7,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators.clean import clean_feed
 from cardlens.operators.fact import application_performance_from_totals
 from cardlens.operators.lineage import stamp_feed
 from cardlens.operators.metrics import scorecard_comparison
 from cardlens.plans import layers
 from cardlens.plans.daily import Warehouse, merge_totals
-from cardlens.plans.upsert import delivered_rows, upsert_load
+from cardlens.plans.upsert import delivered_rows, upsert_load, upsert_loads
 from cardlens.sources.feeds import FEEDS
 
 
-def _load_stream(spark: SparkSession, landing: str, schema, loads_per_batch: int = 1) -> DataFrame:
+#: Bytes of landing files that a micro-batch takes (one at least).  Loads that wait are merged together,
+#: so the number of merges follows the data, not the number of loads.
+BATCH_BYTES = 1 << 30
+
+
+def _load_stream(spark: SparkSession, landing: str, schema) -> DataFrame:
     # one file per load, oldest first
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", loads_per_batch)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .option("latestFirst", False)
         .parquet(landing)
     )
@@ -45,9 +49,7 @@ def stream_staging(spark: SparkSession, landing: str, staging_path: str, checkpo
     q.awaitTermination()
 
 
-def stream_clean_upsert(
-    spark: SparkSession, landing: str, clean_path: str, checkpoint: str, schema, loads_per_batch: int = 8
-) -> None:
+def stream_clean_upsert(spark: SparkSession, landing: str, clean_path: str, checkpoint: str, schema) -> None:
     """Upsert arriving transaction loads into the clean table.
 
     Latest-wins merging is a maximum, so merging the loads of a micro-batch
@@ -59,7 +61,7 @@ def stream_clean_upsert(
         upsert_load(spark, batch, "transactions", clean_path)
 
     q = (
-        _load_stream(spark, landing, schema, loads_per_batch)
+        _load_stream(spark, landing, schema)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -71,19 +73,14 @@ def stream_clean_upsert(
 def stream_clean_changes(spark: SparkSession, landing: str, clean_path: str, changes_path: str, checkpoint: str, schema) -> None:
     """Upsert arriving transaction loads, and pass on what each changed in the clean table.
 
-    Each load gives a partition ``batch_id=<load>`` of ``changes_path`` with its new and corrected rows.  They are worked out
-    from the delivered rows with and without the load, so a load that is taken up again after a stop gives the same ones and
-    replaces its partition.  Landing files hold one load each.
+    Each load that changes anything gives a partition ``batch_id=<load>`` of ``changes_path`` with its new and corrected
+    rows, as if loads were merged one by one.  Landing files hold one load each.
     """
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         batch = batch.persist()
-        days = upsert_load(spark, batch, "transactions", clean_path)
-        loads = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
+        upsert_loads(spark, batch, "transactions", clean_path, changes_path)
         batch.unpersist()
-        if days:
-            changed = clean_changes(delivered_rows(spark, clean_path, "transactions", days), loads[0])
-            changed.write.mode("overwrite").parquet(f"{changes_path}/batch_id={loads[0]}")
 
     q = (
         _load_stream(spark, landing, schema)
@@ -95,20 +92,6 @@ def stream_clean_changes(spark: SparkSession, landing: str, clean_path: str, cha
     q.awaitTermination()
 
 
-def clean_changes(delivered: DataFrame, load: str) -> DataFrame:
-    """The clean transactions that are new or different because of ``load``, with the amount before it."""
-    values = F.struct("account_id", "transaction_date", "amount")
-    sides = {"after": delivered, "before": delivered.where(F.col("_batch_id") != load)}
-    rows = [clean_feed(d, "transactions").select("_run_date", "transaction_id", values.alias(side)) for side, d in sides.items()]
-    both = rows[0].unionByName(rows[1], allowMissingColumns=True).groupBy("_run_date", "transaction_id").agg(
-        F.max("after").alias("after"), F.max("before").alias("before")
-    )
-    change = F.when(F.col("before").isNull(), "new").otherwise("changed").alias("change")
-    return both.where(~F.col("after").eqNullSafe(F.col("before"))).select(
-        "_run_date", "transaction_id", change, "after.*", F.col("before.amount").alias("previous_amount")
-    )
-
-
 def _affected_run_dates(spark: SparkSession, clean_root: str, own: list, totals: DataFrame) -> list:
     """Run dates whose fact can change with loads of the run dates ``own``: those, and all that share an account with them.
 
@@ -123,9 +106,7 @@ def _affected_run_dates(spark: SparkSession, clean_root: str, own: list, totals:
     return sorted({r["d"] for r in shared.select(F.explode("opened").alias("d")).distinct().collect()}.union(own))
 
 
-def stream_scorecard_comparison(
-    spark: SparkSession, landing: str, warehouse: str, checkpoint: str, schema, loads_per_batch: int = 8
-) -> None:
+def stream_scorecard_comparison(spark: SparkSession, landing: str, warehouse: str, checkpoint: str, schema) -> None:
     """Keep clean tables, fact and comparison report current as loads of all five feeds arrive.
 
     Each landing file holds one load with a ``_feed`` column naming the feed
@@ -155,7 +136,7 @@ def stream_scorecard_comparison(
         layers.overwrite_partitions(report, report_path, days)
 
     q = (
-        _load_stream(spark, landing, schema, loads_per_batch)
+        _load_stream(spark, landing, schema)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
