@@ -3,8 +3,10 @@
 import datetime as dt
 import glob
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.clean import clean_from_feed
@@ -45,6 +47,18 @@ def test_corrections_take_the_old_amounts_out(spark, loads, order, tmp_path):
     assert found == {"A": (3, 19.15, 1915 / 300, 1, -3.0, -3.0), "D": (1, 5.0, 5.0, 0, 0.0, 0.0)}
 
 
+def test_loads_merged_together_leave_the_totals_after_each(spark, loads, tmp_path):
+    one, all_ = (totals.AccountTotals(spark, str(tmp_path / n)) for n in ("one", "all"))
+    rows = {f: reduce(DataFrame.unionByName, [r[f] for r in loads.values()]) for f in ("transactions", "payments")}
+    totals.merge_loads(all_, list(loads), rows)
+    shown = lambda df: sorted(map(tuple, totals.account_totals(df).collect()))
+    assert all_.version == 1 and all_.loads == set(loads)
+    for batch in loads:
+        totals.merge_load(one, batch, loads[batch])
+        assert shown(all_.money_after(batch)) == shown(one.read())
+    assert shown(all_.read()) == shown(one.read())
+
+
 def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, loads, tmp_path, monkeypatch):
     store = totals.AccountTotals(spark, str(tmp_path))
     totals.merge_load(store, "b1", loads["b1"])
