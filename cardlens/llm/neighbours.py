@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,14 @@ from cardlens.sources import read_table
 
 #: Vectors that the partitions are learned from at most (about), and neighbours of each in their graph.
 SAMPLE, LINKS = 6000, 10
-#: Vectors in a block that one task compares with a block of queries, at most (about).
+#: Vectors for which the index has four parts more.
 BLOCK = 4000
+#: Shards of the index at least, and numbers in the vectors of one shard at most (about).
+SHARDS, SHARD = 16, 1 << 22
+#: Scores held at once, and scores of which one maximum is kept to rule out most others.
+SCORES, GROUP = 1 << 22, 32
+#: Vectors for which the parts are ranked at once.
+ROUTED = 1000
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -115,6 +121,48 @@ def learn_router(x: np.ndarray, parts: int, k: int, recall: float) -> Router:
     return router
 
 
+def without_spare_copies(ids: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
+    """Places of the vectors that can be among a query's ``k`` nearest: of equal ones, those with the k + 1 smallest ids."""
+    _, same = np.unique(np.ascontiguousarray(x).view(f"V{x.itemsize * x.shape[1]}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, same))
+    first = np.append(True, same[order][1:] != same[order][:-1])
+    nth = np.cumsum(first | np.append(True, ids[order][1:] != ids[order][:-1]))
+    return order[nth - nth[first][np.cumsum(first) - 1] <= k]
+
+
+def search_shard(asked: pd.DataFrame, held: pd.DataFrame, parts: int, k: int) -> pd.DataFrame:
+    """The ``k`` nearest vectors of one shard for each query, among the parts that the query visits."""
+    ids, part, y = held["vec_id"].to_numpy(), held["part"].to_numpy(), np.stack(held["v"])
+    keep = without_spare_copies(ids, y, k)
+    keep = keep[np.argsort(part[keep], kind="stable")]
+    ids, part, y = ids[keep], part[keep], y[keep].astype(float)
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    longest = np.linalg.norm(y, axis=1).max()
+    width = -(-len(y) // GROUP) * GROUP
+    step = max(1, SCORES // width)
+    found = []
+    for i in range(0, len(asked), step):
+        some = asked.iloc[i : i + step]
+        own, x = some["vec_id"].to_numpy(), np.stack(some["v"]).astype(float)
+        visits = np.unpackbits(np.frombuffer(b"".join(some["visits"]), np.uint8).reshape(len(some), -1), axis=1, count=parts)
+        scores = np.full((len(some), width), -np.inf)
+        for a, b in zip(starts, np.append(starts[1:], len(y))):
+            at = np.flatnonzero(visits[:, part[a]])
+            scores[at, a:b] = x[at] @ y[a:b].T
+        scores[:, : len(y)][own[:, None] == ids] = -np.inf
+        # k scores or more reach the k-th largest of the groups' maxima.
+        tops = scores.reshape(len(some), -1, GROUP).max(axis=2)
+        least = np.partition(tops, -k, axis=1)[:, -k] if tops.shape[1] >= k else np.full(len(some), -np.inf)
+        # A matrix product may round equal vectors differently, so near ties are summed alike.
+        least = np.maximum(least - 1e-12 * np.linalg.norm(x, axis=1) * longest, np.finfo(float).min)
+        for query, v, row, bound in zip(own, x, scores, least):
+            at = np.flatnonzero(row >= bound)
+            exact = (y[at] * v).sum(axis=1)
+            best = np.lexsort((ids[at], -exact))[:k]
+            found.append((np.full(len(best), query), ids[at][best], exact[best]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall: float = 0.97, parts: int | None = None) -> DataFrame:
     """The ``k`` nearest vectors, by inner product, of each row for which ``queries`` holds.
 
@@ -123,85 +171,60 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
     smaller id; a query isn't its own neighbour.  Null, zero and non-finite vectors
     take no part.  Parts are learned from a sample of about SAMPLE vectors, and all
     vectors are indexed.  Each query visits as many parts as the sample needs for
-    the given ``recall``, the most probable first; later ones only pass on vectors that may still
-    be among the nearest.  Parts and queries are compared block by block, so a part
-    that holds a third of all vectors spreads over many tasks.
+    the given ``recall``, the most probable ones.  The index is dealt out over shards
+    that hold some of every part, so that a query travels once to each shard, however
+    many parts it visits, and a part that holds a third of all vectors spreads over all tasks.
     """
     spark = vectors.sparkSession
     shared_root(spark)
-    rows = vectors.where(usable()).select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    total = rows.count()
+    rows = vectors.where(usable()).select("vec_id", F.col("embedding").alias("v"))
+    total, n_asking, width = rows.agg(F.count("*"), F.count_if(queries), F.max(F.size("v"))).first()
     part = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(1 << 20)) < int(min(1, SAMPLE / max(total, 1)) * (1 << 20))
     sample = np.array([r["v"] for r in sorted(rows.where(part).collect())], float)
     if len(sample) == 0:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     parts = parts or int(np.clip(total // BLOCK, 1, 256)) * 4
     shared = spark.sparkContext.broadcast(learn_router(sample, parts, k, recall))
+    n_parts = len(shared.value.bias)
+
+    def chosen(n: int, made: Callable[[np.ndarray], pd.Series], name: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        """Adds what ``made`` makes of the ``n`` most probable parts of each vector."""
 
-    def routed(n: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                if len(pdf):
-                    found = shared.value.parts(unit(np.stack(pdf["v"])), n)
-                    turns = np.tile(np.arange(found.shape[1]), len(pdf))
-                    yield pd.DataFrame({"vec_id": pdf["vec_id"].repeat(found.shape[1]), "v": pdf["v"].repeat(found.shape[1]), "part": found.ravel(), "turn": turns})
+                for i in range(0, len(pdf), ROUTED):
+                    some = pdf.iloc[i : i + ROUTED]
+                    yield some.assign(**{name: made(shared.value.parts(unit(np.stack(some["v"]).astype(float)), n))})
 
         return run
 
-    schema = "vec_id bigint, v array<double>, part int, turn int"
-    visits = shared.value.visits
-    members = rows.mapInPandas(routed(1), schema).drop("turn").checkpoint()
-    asking = rows.where(queries).mapInPandas(routed(visits), schema).checkpoint()
-
-    def blocks(df: DataFrame, name: str) -> DataFrame:
-        """Number of blocks of each part: one for about BLOCK rows."""
-        return df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-
-    def best(key, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        ids, y = held["vec_id"].to_numpy(), np.stack(held["v"]) if len(held) else None
-        out = []
-        for i in range(0, len(asked) if len(held) else 0, 256):
-            some = asked.iloc[i : i + 256]
-            q, x = some["vec_id"].to_numpy(), np.stack(some["v"])
-            scores = x @ y.T
-            scores[q[:, None] == ids[None, :]] = -np.inf
-            # A matrix product may round equal vectors differently, so near ties are summed alike.
-            slack = 1e-12 * np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1).max()
-            for own, v, row, bound, off in zip(q, x, scores, some["bound"].fillna(-np.inf), slack):
-                least = max(np.partition(row, -k)[-k] if len(row) > k else -np.inf, bound)
-                at = np.flatnonzero((row >= least - off) & (row > -np.inf))
-                exact = (y[at] * v).sum(axis=1)
-                best_first = np.lexsort((ids[at], -exact))[:k]
-                out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at][best_first], "score": exact[best_first]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-
-    found = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    def as_bits(found: np.ndarray) -> list[bytes]:
+        bits = np.zeros((len(found), n_parts), bool)
+        np.put_along_axis(bits, found, True, axis=1)
+        return [row.tobytes() for row in np.packbits(bits, axis=1)]
+
+    shards, groups = max(SHARDS, -(-total * width // SHARD)), max(1, -(-n_asking * width // SHARD))
+    vector = f"vec_id bigint, v {rows.schema['v'].dataType.simpleString()}"
+    members = rows.mapInPandas(chosen(1, lambda found: found[:, 0], "part"), f"{vector}, part int")
+    asking = rows.where(queries).mapInPandas(chosen(shared.value.visits, as_bits, "visits"), f"{vector}, visits binary")
+
+    def dealt(df: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
+        """Each row in one of ``n`` places, once for each of the other side's."""
+        place = F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias(own)
+        return df.select("*", place, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)).groupBy("shard", "queries")
+
+    def best(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        if len(asked) and len(held):
+            return search_shard(asked, held, n_parts, k)
+        return pd.DataFrame({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
+
+    near = (
+        dealt(asking, "queries", groups, "shard", shards)
+        .cogroup(dealt(members, "shard", shards, "queries", groups))
+        .applyInPandas(best, "query_id bigint, vec_id bigint, score double")
+    )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = 0
-    while first < visits:
-        # Each turn visits three times as many parts as all before it, and only passes on what may still be among the k nearest.
-        until = max(1, 4 * first)
-        bounds = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
-        now = asking.where(F.col("turn").between(first, until - 1)).drop("turn").join(bounds, "vec_id", "left")
-        sizes = blocks(members, "m").join(blocks(now, "q"), "part")
-
-        def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-            """Each row in one block of its part's rows, once for every block that it meets."""
-            placed = df.join(sizes, "part").withColumn(own + "_block", F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int"))
-            met = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other + "_block")
-            return placed.select(*df.columns, own + "_block", met)
-
-        keys = ["part", "m_block", "q_block"]
-        more = (
-            dealt(now, "q", "m")
-            .groupBy(*keys)
-            .cogroup(dealt(members, "m", "q").groupBy(*keys))
-            .applyInPandas(best, "query_id bigint, vec_id bigint, score double")
-        )
-        ranked = found.drop("rank").unionByName(more).withColumn("rank", F.row_number().over(order))
-        found = ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").checkpoint()
-        first = until
-    return found
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_languages
 from cardlens.llm.language import UNDETERMINED, learn_languages, predict_languages
-from cardlens.llm.neighbours import nearest_neighbours
+from cardlens.llm.neighbours import nearest_neighbours, search_shard, without_spare_copies
 from cardlens.llm.personal_data import learn_numbers
 from cardlens.llm.sampling import held_out
 from cardlens.llm.toxicity import fit, learn_toxicity, score_toxicity, terms
@@ -100,3 +101,19 @@ def test_neighbours(spark):
         hits += len(set(np.lexsort((np.arange(900), -scores))[:10].tolist()) & set(got[q]))
     assert hits >= 0.9 * 450 and set(got) == set(range(0, 900, 20))
     assert nearest_neighbours(vectors.where("vec_id >= 900"), F.lit(True)).count() == 0
+
+
+def test_one_row_per_query_visits_many_parts():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 8)).astype(np.float32)
+    part = np.arange(500) % 64
+    x[100:200], part[100:200] = x[100], 5
+    held = pd.DataFrame({"vec_id": np.arange(500), "v": list(x), "part": part})
+    visits = rng.random((20, 64)) < 0.8
+    asked = pd.DataFrame({"vec_id": np.arange(90, 110), "v": list(x[90:110]), "visits": [row.tobytes() for row in np.packbits(visits, axis=1)]})
+    got = search_shard(asked, held, 64, 10).groupby("query_id")["vec_id"].apply(list)
+    wide = x.astype(float)
+    for q, parts in zip(range(90, 110), visits):
+        scores = np.where(parts[part] & (np.arange(500) != q), (wide * wide[q]).sum(axis=1), -np.inf)
+        assert got[q] == np.lexsort((np.arange(500), -scores))[:10].tolist()
+    assert sorted(without_spare_copies(np.arange(500), x, 10)) == [*range(111), *range(200, 500)]
