@@ -116,6 +116,11 @@ def test_ranges_that_meet_become_one():
     assert len(repeats._merged(ranges[:0])) == 0
 
 
+def test_stored_ranges_do_not_overlap(docs):
+    found = sorted(tuple(r) for r in repeats.repeated_ranges(docs).collect())
+    assert found and all(a[0] != b[0] or a[2] < b[1] for a, b in zip(found, found[1:]))
+
+
 @pytest.mark.parametrize("hot", [repeats.HOT, 3])
 def test_without_repeats(docs, texts, no_docs, monkeypatch, hot):
     monkeypatch.setattr(repeats, "HOT", hot)
