@@ -69,9 +69,10 @@ def test_toxicity_learns_pairs_of_words_that_tell_nothing_alone():
     assert np.mean((fit(texts[:450], marks[:450]).score(texts[450:]) >= 0.5) == marks[450:]) > 0.95
 
 
-def test_numbers_are_learned_from_all_examples(spark):
-    # Made-up numbers: one in 1,500 belongs to a person, too few to learn from in a third of them.
-    personal = F.col("id") % 1500 == 0
+@pytest.mark.parametrize("every", [1500, 2200])
+def test_numbers_are_learned_from_all_examples(spark, every):
+    # Made-up numbers: few belong to a person, too few to learn from in a part of them.
+    personal = F.col("id") % every == 0
     numbers = spark.range(60_000).select(
         F.col("id").alias("doc_id"),
         F.lit(7).alias("start"),
