@@ -44,3 +44,10 @@ def test_backfill_goes_on_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
         clean = [clean_from_feed(read_feed(spark, root, f).where(F.col("batch_id").isin(ids)), f) for f in FEEDS]
         expected = scorecard_comparison(application_performance(clean[0].where(F.col("_run_date") == day), *clean[1:]))
         assert rows(report.where(F.col("run_date") == day)) == rows(expected)
+
+
+def test_only_run_dates_with_late_loads_are_read_again():
+    # Made-up loads: b belongs to a's run date and comes before the next one's, e comes after it; f is still to come.
+    order = [("a", "d1"), ("b", "d1"), ("c", "d2"), ("d", "d3"), ("e", "d2"), ("f", "d4")]
+    assert daily.load_cuts(order, 5) == ([1, 1, 3, 3, 4], {"d1": 1, "d2": 4, "d3": 3}, {"d1": 1, "d3": 3})
+    assert daily.load_cuts([*order, ("g", "d1")], 5)[2] == {"d3": 3}
