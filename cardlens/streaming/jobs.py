@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,9 +125,16 @@ def stream_scorecard_comparison(spark: SparkSession, landing: str, warehouse: st
         batch = batch.persist()
         brought = batch.select("batch_id", F.to_date("drop_date").alias("d")).distinct().collect()
         own, loads = sorted({r["d"] for r in brought}), sorted({r["batch_id"] for r in brought})
-        for feed, spec in FEEDS.items():
+
+        def upsert(feed: str) -> None:
+            spec = FEEDS[feed]
             rows = batch.where(F.col("_feed") == feed).select(*spec.raw_columns, "drop_date", "file_name", "batch_id", "delivered_at")
             upsert_load(spark, rows, feed, f"{clean_root}/{spec.clean_table}")
+
+        # The five tables don't depend on each other: merged at the same time, they keep all cores busy.
+        with ThreadPoolExecutor(len(FEEDS)) as pool:
+            for merged in [pool.submit(inheritable_thread_target(spark)(upsert), feed) for feed in FEEDS]:
+                merged.result()
         batch.unpersist()
         totals = merge_totals(spark, Warehouse(warehouse), own, loads).read()
         days = _affected_run_dates(spark, clean_root, own, totals)
